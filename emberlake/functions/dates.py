@@ -39,9 +39,18 @@ def fiscal_year_quarter(d: Column, start_month: int = 7) -> Column:
     )
 
 
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 of a timestamp with or without a zone.
+
+    Timestamps without a zone are taken as written (they are UTC in this estate).
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", epoch, ts.cast("timestamp_ntz"))
+
+
 def hours_between(start: Column, end: Column) -> Column:
     """Hours from ``start`` to ``end`` at microsecond precision (negative when reversed)."""
-    return (F.unix_micros(end) - F.unix_micros(start)) / F.lit(3_600_000_000.0)
+    return (epoch_micros(end) - epoch_micros(start)) / F.lit(3_600_000_000.0)
 
 
 def parse_mixed_timestamp(text: Column, formats=("yyyy-MM-dd'T'HH:mm:ss.SSSSSSX",

@@ -26,6 +26,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from emberlake.functions.dates import epoch_micros
+
 THROUGH = "through"  # rows up to and including the current one
 BEFORE = "before"  # strictly earlier rows
 AFTER = "after"  # strictly later rows
@@ -48,7 +50,7 @@ class RunningAgg:
 def day_bucket(ts: Column, days: float = 1.0) -> Column:
     """Bucket id of a timestamp: whole ``days``-wide intervals since the epoch."""
     width = int(days * 86_400_000_000)
-    return F.floor(F.unix_micros(ts) / F.lit(width)).cast("bigint")
+    return F.floor(epoch_micros(ts) / F.lit(width)).cast("bigint")
 
 
 def _local_fn(kind: str, expr: Column) -> Column:
