@@ -37,6 +37,8 @@ def _norm(v):
         if math.isnan(v):
             return None
         return round(v, 6)
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
