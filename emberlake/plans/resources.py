@@ -298,16 +298,3 @@ SELECT 'Q' || CAST(quarter(fd) AS VARCHAR) || 'FY' || lpad(CAST(year(fd) % 100 A
        count(*) FILTER (WHERE current_version = 1) AS current_versions
 FROM l GROUP BY 1
 """
-
-
-def align_to_source(spark: SparkSession, source: DataFrame, target_path: str) -> DataFrame:
-    """Add the source's missing columns to a stored target table, then return it.
-
-    The stored table is rewritten to a new version folder beside it with the widened
-    schema; existing columns keep their names, types and values.
-    """
-    target = spark.read.parquet(target_path)
-    aligned = scd2.align_schema(source, target)
-    out = f"{target_path.rstrip('/')}_aligned"
-    aligned.write.parquet(out)
-    return spark.read.parquet(out)
