@@ -40,7 +40,7 @@ DIM_SCHEMA = T.StructType(
     [
         T.StructField("resource_id", T.StringType()),
         T.StructField("version_number", T.IntegerType()),
-        T.StructField("changed_date", T.TimestampType()),
+        T.StructField("changed_date", T.TimestampNTZType()),
         T.StructField("resource_name", T.StringType()),
         T.StructField("tenant", T.StringType()),
         T.StructField("cluster", T.StringType()),
