@@ -23,13 +23,21 @@ from emberlake.session import new_work_dir
 from emberlake.sources.tables import read_table
 
 ENTITY = "resource_id"
-ORDER = ["created_date", "ticket_id", "exported_at"]
 TICKET_COLUMNS = [
     "ticket_id", "resource_id", "fault_code", "created_date", "work_end_date", "first_timestamp",
     "minutes_in_production", "hours_in_production", "repair_actions", "cluster", "sku_id",
     "user_updated_by", "ticket_agility", "top_fc_hops", "censored", "kicked_flag",
     "sp6_root_caused", "in_fleet", "exported_at",
 ]
+# Tickets of a device are ordered by creation, ticket number and export time; the other
+# columns (NULL first) break the remaining ties so that the order is total.
+ORDER = ["created_date", "ticket_id", "exported_at"] + [
+    c for c in TICKET_COLUMNS if c not in ("created_date", "ticket_id", "exported_at")
+]
+_ORDER_SQL = "created_date, ticket_id, exported_at, " + ", ".join(f"{c} NULLS FIRST" for c in ORDER[3:])
+_ORDER_DESC_SQL = "created_date DESC, ticket_id DESC, exported_at DESC, " + ", ".join(
+    f"{c} DESC NULLS LAST" for c in ORDER[3:]
+)
 SEED = 42
 
 
@@ -67,11 +75,11 @@ def repair_history_clean(spark: SparkSession, root: str) -> DataFrame:
     return clean_history(tickets(spark, root)).select(*TICKET_COLUMNS)
 
 
-REPAIR_HISTORY_CLEAN_SQL = """
+REPAIR_HISTORY_CLEAN_SQL = f"""
 WITH f AS (SELECT * FROM repair_tickets
            WHERE repair_actions IS NOT NULL AND contains(repair_actions, 'Replace')),
 r AS (SELECT *, row_number() OVER (PARTITION BY resource_id, fault_code, minutes_in_production,
-             repair_actions ORDER BY created_date, ticket_id, exported_at) AS rn FROM f)
+             repair_actions ORDER BY {_ORDER_SQL}) AS rn FROM f)
 SELECT * EXCLUDE (rn) FROM r WHERE rn = 1
 """
 
@@ -89,11 +97,10 @@ def repair_sessions(spark: SparkSession, root: str) -> DataFrame:
 _SESSION_CTES = f"""
 c AS ({REPAIR_HISTORY_CLEAN_SQL}),
 o AS (SELECT *, lag(created_date) OVER w AS prev_c, lead(created_date) OVER w AS next_c
-      FROM c WINDOW w AS (PARTITION BY resource_id ORDER BY created_date, ticket_id, exported_at)),
+      FROM c WINDOW w AS (PARTITION BY resource_id ORDER BY {_ORDER_SQL})),
 s AS (SELECT *, CASE WHEN prev_c IS NULL OR epoch_us(created_date) - epoch_us(prev_c) > 86400000000
                      THEN 1 ELSE 0 END AS st FROM o),
-sess AS (SELECT *, CAST(sum(st) OVER (PARTITION BY resource_id ORDER BY created_date, ticket_id,
-                 exported_at ROWS UNBOUNDED PRECEDING) AS INTEGER) AS session_id FROM s)
+sess AS (SELECT *, CAST(sum(st) OVER (PARTITION BY resource_id ORDER BY {_ORDER_SQL} ROWS UNBOUNDED PRECEDING) AS INTEGER) AS session_id FROM s)
 """
 
 REPAIR_SESSIONS_SQL = f"""
@@ -153,10 +160,10 @@ def repair_session_collapse(spark: SparkSession, root: str) -> DataFrame:
 REPAIR_SESSION_COLLAPSE_SQL = f"""
 WITH {_SESSION_CTES},
 last AS (SELECT *, row_number() OVER (PARTITION BY resource_id, session_id
-                   ORDER BY created_date DESC, ticket_id DESC, exported_at DESC) AS rn FROM sess),
+                   ORDER BY {_ORDER_DESC_SQL}) AS rn FROM sess),
 items AS (SELECT resource_id, session_id,
             to_json(flatten(list(coalesce(json_extract(repair_actions, '$[*]'), []::JSON[])
-                ORDER BY created_date, ticket_id, exported_at))) AS acts
+                ORDER BY {_ORDER_SQL}))) AS acts
           FROM sess GROUP BY resource_id, session_id)
 SELECT l.resource_id, l.session_id, l.ticket_id, l.created_date, l.fault_code,
        coalesce(l.minutes_in_production, 0.0) AS minutes_in_production, i.acts AS repair_actions,
@@ -181,7 +188,7 @@ def repair_sequence_features(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-REPAIR_SEQUENCE_FEATURES_SQL = """
+REPAIR_SEQUENCE_FEATURES_SQL = f"""
 WITH d AS (SELECT DISTINCT * FROM repair_tickets)
 SELECT ticket_id, resource_id, created_date,
   CAST(row_number() OVER w1 AS INTEGER) AS step_number,
@@ -192,10 +199,10 @@ SELECT ticket_id, resource_id, created_date,
     AS expanding_mean_minutes,
   CAST(row_number() OVER w3 AS INTEGER) AS fault_count
 FROM d
-WINDOW w1 AS (PARTITION BY resource_id ORDER BY created_date, ticket_id, exported_at),
-       w2 AS (PARTITION BY resource_id ORDER BY created_date, ticket_id, exported_at
+WINDOW w1 AS (PARTITION BY resource_id ORDER BY {_ORDER_SQL}),
+       w2 AS (PARTITION BY resource_id ORDER BY {_ORDER_SQL}
               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
-       w3 AS (PARTITION BY resource_id, fault_code ORDER BY created_date, ticket_id, exported_at)
+       w3 AS (PARTITION BY resource_id, fault_code ORDER BY {_ORDER_SQL})
 """
 
 
@@ -210,10 +217,9 @@ def repair_carry_features(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-REPAIR_CARRY_FEATURES_SQL = """
+REPAIR_CARRY_FEATURES_SQL = f"""
 WITH d AS (SELECT DISTINCT * FROM repair_tickets),
-o AS (SELECT *, row_number() OVER (PARTITION BY resource_id ORDER BY created_date, ticket_id,
-             exported_at) AS pos FROM d),
+o AS (SELECT *, row_number() OVER (PARTITION BY resource_id ORDER BY {_ORDER_SQL}) AS pos FROM d),
 cnt AS (SELECT a.resource_id, a.pos, b.fault_code, count(*) AS n, max(b.pos) AS last_pos
         FROM o a JOIN o b ON a.resource_id = b.resource_id AND b.pos < a.pos
                           AND b.fault_code IS NOT NULL
@@ -344,10 +350,10 @@ def ticket_window_slices(spark: SparkSession, root: str, size: int = 2) -> DataF
     return sl.select("slice_id", "position", "resource_id", "ticket_id")
 
 
-_POSITION_CTE = """
+_POSITION_CTE = f"""
 d AS (SELECT DISTINCT * FROM repair_tickets),
 o AS (SELECT resource_id, ticket_id, kicked_flag,
-        row_number() OVER (PARTITION BY resource_id ORDER BY created_date, ticket_id, exported_at) AS pos,
+        row_number() OVER (PARTITION BY resource_id ORDER BY {_ORDER_SQL}) AS pos,
         count(*) OVER (PARTITION BY resource_id) AS n,
         sum(kicked_flag) OVER (PARTITION BY resource_id) AS k
       FROM d)
@@ -409,15 +415,15 @@ def repair_sequence_arrays(spark: SparkSession, root: str, length: int = 16) ->
     return sequence_arrays(pos, length).select("resource_id", "length", "fault_codes", "minutes", "mask", "last_label")
 
 
-REPAIR_SEQUENCE_ARRAYS_SQL = """
+REPAIR_SEQUENCE_ARRAYS_SQL = f"""
 WITH d AS (SELECT DISTINCT * FROM repair_tickets),
-o AS (SELECT *, row_number() OVER (PARTITION BY resource_id ORDER BY created_date, ticket_id, exported_at) AS pos
+o AS (SELECT *, row_number() OVER (PARTITION BY resource_id ORDER BY {_ORDER_SQL}) AS pos
       FROM d)
 SELECT resource_id, CAST(count(*) AS INTEGER) AS length,
   list_resize(list(fault_code ORDER BY pos), 16, '0') AS fault_codes,
   list_resize(list(minutes_in_production ORDER BY pos), 16, 0.0) AS minutes,
   list_resize(list(1 ORDER BY pos), 16, 0) AS mask,
-  arg_max(kicked_flag, pos) AS last_label
+  list(kicked_flag ORDER BY pos)[count(*)] AS last_label
 FROM o WHERE pos <= 16 GROUP BY resource_id
 """
 
@@ -538,9 +544,9 @@ WITH {_SPLIT_CTE},
 tf AS (SELECT t.*, ('0x' || substr(md5('42:' || CAST(ticket_id AS VARCHAR)), 1, 8))::UBIGINT % 5 AS fold FROM t),
 prior AS (SELECT avg(kicked_flag) AS p FROM tf WHERE test_split = 'train'),
 enc AS (SELECT fault_code, sum(kicked_flag) AS s, count(kicked_flag) AS c FROM tf
-        WHERE test_split = 'train' AND fault_code IS NOT NULL GROUP BY 1),
+        WHERE test_split = 'train' AND fault_code IS NOT NULL AND kicked_flag IS NOT NULL GROUP BY 1),
 encf AS (SELECT fault_code, fold, sum(kicked_flag) AS s, count(kicked_flag) AS c FROM tf
-         WHERE test_split = 'train' AND fault_code IS NOT NULL GROUP BY 1, 2)
+         WHERE test_split = 'train' AND fault_code IS NOT NULL AND kicked_flag IS NOT NULL GROUP BY 1, 2)
 SELECT tf.ticket_id, tf.test_split,
   CASE WHEN enc.fault_code IS NULL THEN prior.p ELSE (enc.s + prior.p * 20) / (enc.c + 20) END AS fault_code_te,
   CASE WHEN tf.test_split IS DISTINCT FROM 'train' THEN NULL
