@@ -59,9 +59,16 @@ EXTRACT_SCHEMA = (
 
 
 def _extract_batches(member: str):
+    cols = [c.split(" ")[0] for c in EXTRACT_SCHEMA.split(", ")]
+
+    def reject(path: str, status: str, error: str | None) -> dict:
+        row = dict.fromkeys(cols)
+        row.update({"archive_path": path, "status": status, "error": error})
+        return row
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            parts = []
+            records: list[dict] = []
             for path, content in zip(pdf["path"], pdf["content"]):
                 try:
                     with zipfile.ZipFile(io.BytesIO(content)) as zf:
@@ -69,24 +76,19 @@ def _extract_batches(member: str):
                         hit = next((n for n in names if member in n), None)
                         raw = zf.read(hit) if hit is not None else None
                 except (zipfile.BadZipFile, OSError, ValueError, EOFError, KeyError) as exc:
-                    parts.append(pd.DataFrame([{"archive_path": path, "status": UNREADABLE, "error": str(exc)[:200]}]))
+                    records.append(reject(path, UNREADABLE, str(exc)[:200]))
                     continue
                 if raw is None:
-                    parts.append(pd.DataFrame([{"archive_path": path, "status": NO_MEMBER, "error": None}]))
+                    records.append(reject(path, NO_MEMBER, None))
                     continue
                 rows = pd.read_csv(io.BytesIO(raw), dtype=str, keep_default_na=False, na_filter=False)
-                data = {f: (rows[f] if f in rows.columns else pd.Series([None] * len(rows), dtype=object)) for f in CSV_FIELDS}
-                frame = pd.DataFrame(data)
-                frame.insert(0, "member_name", hit)
-                frame.insert(0, "archive_path", path)
-                frame["status"] = OK
-                frame["error"] = None
-                parts.append(frame)
-            cols = [c.split(" ")[0] for c in EXTRACT_SCHEMA.split(", ")]
-            if parts:
-                yield pd.concat(parts, ignore_index=True).reindex(columns=cols)
-            else:
-                yield pd.DataFrame(columns=cols)
+                present = [f for f in CSV_FIELDS if f in rows.columns]
+                for values in rows[present].itertuples(index=False, name=None):
+                    rec = dict.fromkeys(cols)
+                    rec.update(zip(present, values))
+                    rec.update({"archive_path": path, "member_name": hit, "status": OK})
+                    records.append(rec)
+            yield pd.DataFrame.from_records(records, columns=cols).astype(object)
 
     return run
 
