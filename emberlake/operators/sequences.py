@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from emberlake.functions.dates import epoch_micros, hours_between
 from emberlake.operators.running import AFTER, BEFORE, THROUGH, RunningAgg, running_aggregates
+from emberlake.session import materialize
 
 DAY_MICROS = 86_400_000_000
 
@@ -103,7 +104,7 @@ def carried_features(
     prev_row = _order_struct(order_cols, v=F.col(category))
     last_known = F.when(F.col(fill_col).isNotNull(), _order_struct(order_cols, v=F.col(fill_col)))
     out = running_aggregates(
-        counted,
+        materialize(counted, "category_counts"),
         [entity],
         order,
         bucket,
@@ -154,8 +155,9 @@ def sessionize(
             "sequence_flag": (F.coalesce(since_prev <= gap, F.lit(False)) | F.coalesce(to_next <= gap, F.lit(False))).cast("int"),
         }
     )
+    # The second pass reads the first one's output twice; stage it once.
     sessions = running_aggregates(
-        flagged, [entity], order, bucket, [RunningAgg("session_id", "sum", F.col("__starts"), THROUGH)]
+        materialize(flagged, "sessions_flagged"), [entity], order, bucket, [RunningAgg("session_id", "sum", F.col("__starts"), THROUGH)]
     )
     return sessions.withColumn("session_id", F.col("session_id").cast("int")).drop("__prev", "__next", "__starts")
 

@@ -19,7 +19,7 @@ from emberlake.functions.json import action_texts, json_items
 from emberlake.operators import encoding, profiling, sequences
 from emberlake.operators.dimdate import dim_date, resolve_date_key
 from emberlake.operators.running import TIES, RunningAgg, day_bucket, running_aggregates
-from emberlake.session import new_work_dir
+from emberlake.session import materialize, new_work_dir
 from emberlake.sources.tables import read_table
 
 ENTITY = "resource_id"
@@ -50,8 +50,10 @@ def tickets(spark: SparkSession, root: str, columns=None) -> DataFrame:
 
 
 def distinct_tickets(spark: SparkSession, root: str) -> DataFrame:
-    """Tickets with exact re-exported copies counted once."""
-    return tickets(spark, root).dropDuplicates()
+    """Tickets with exact re-exported copies counted once, written once to the shared
+    work folder so that the several passes of a job read the de-duplicated table
+    instead of repeating the de-duplication shuffle."""
+    return materialize(tickets(spark, root).dropDuplicates(), "distinct_tickets")
 
 
 # --------------------------------------------------------------------------- cleaning
@@ -86,7 +88,8 @@ SELECT * EXCLUDE (rn) FROM r WHERE rn = 1
 # --------------------------------------------------------------------------- sessions
 
 def repair_chains(clean: DataFrame) -> DataFrame:
-    return sequences.sessionize(clean, ENTITY, ORDER, "created_date", _bucket(), gap_hours=24.0)
+    return sequences.sessionize(materialize(clean, "clean_history"), ENTITY, ORDER, "created_date", _bucket(),
+                                gap_hours=24.0)
 
 
 def repair_sessions(spark: SparkSession, root: str) -> DataFrame:
@@ -177,7 +180,8 @@ WHERE l.rn = 1
 def sequence_features(distinct: DataFrame) -> DataFrame:
     feats = sequences.step_features(distinct, ENTITY, ORDER, _bucket(), "created_date", "work_end_date",
                                     "minutes_in_production")
-    feats = sequences.running_frequency(feats, [ENTITY, "fault_code"], ORDER, _bucket(), "fault_count")
+    feats = sequences.running_frequency(materialize(feats, "step_features"), [ENTITY, "fault_code"], ORDER, _bucket(),
+                                        "fault_count")
     return feats.withColumnRenamed("expanding_mean", "expanding_mean_minutes")
 
 

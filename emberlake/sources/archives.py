@@ -112,7 +112,7 @@ def zip_extract(listing: DataFrame, member: str = "_metrics.csv") -> DataFrame:
     return raw.select(
         "archive_path", "member_name", text("device_id"), text("metric"),
         F.when(F.col("value") == "", F.lit(None)).otherwise(F.col("value").try_cast("double")).alias("value"),
-        F.when(seconds.isNotNull(), F.timestamp_seconds(seconds).cast("timestamp_ntz")).alias("ts"),
+        F.timestamp_add("SECOND", seconds, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")).alias("ts"),
         text("firmware"),
         "status", "error",
     )

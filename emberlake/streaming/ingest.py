@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from emberlake.functions.dates import epoch_micros
+
 MAX_BYTES_PER_TRIGGER = 5 * 1024 ** 3  # at most 5 GB of input per micro-batch
 
 
@@ -162,7 +164,7 @@ def latest_status_key(event_time: Column, status: Column, preferred: str = "Succ
     """Ordering key whose minimum is the latest event; ties prefer ``preferred``, then the
     smaller status."""
     return F.struct(
-        (-F.unix_micros(event_time.cast("timestamp"))).alias("t"),
+        (-epoch_micros(event_time)).alias("t"),
         (status != F.lit(preferred)).cast("int").alias("p"),
         status.alias("s"),
     )
