@@ -5,7 +5,7 @@
 * :func:`dedupe_stream` writes each distinct row once, whatever its lateness, keeping
   de-duplication state for a bounded event-time window.
 * :func:`daily_counts_stream` keeps per-day counts correct under late rows by
-  recomputing only the days a micro-batch touches.
+  recomputing only the months a micro-batch touches.
 * :func:`run_status_stream` keeps the latest status per run in Spark's state store and
   appends each micro-batch's changed runs as a new version.
 
@@ -131,28 +131,30 @@ def daily_counts_stream(
 ) -> None:
     """Daily counts that late rows correct.
 
-    Each micro-batch lands its rows in the silver table under (day, batch id) and then
-    recomputes the gold rows of exactly the days it touched from silver, replacing
-    those day partitions. Both writes overwrite only their own partitions, so a
-    replayed batch changes nothing.
+    Each micro-batch lands its rows in the silver table under (creation month, batch
+    id) and then recomputes the gold rows of exactly the months it touched from
+    silver, replacing those month partitions. Both writes overwrite only their own
+    partitions, so a replayed batch changes nothing. Months rather than days keep the
+    number of files per batch small while still bounding the recomputation by the
+    batch's lateness window.
     """
     cols = [f.name for f in schema.fields]
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        staged = batch.withColumns({"day": F.to_date("created_date"), "batch": F.lit(batch_id)})
+        staged = batch.withColumns({"month": F.trunc(F.to_date("created_date"), "month"), "batch": F.lit(batch_id)})
         (
             staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day", "batch").parquet(silver)
+            .partitionBy("month", "batch").parquet(silver)
         )
-        # The days one batch touches are bounded by its arrival window.
-        days = [r["day"] for r in staged.select("day").distinct().collect()]
-        if not days:
+        # The months one batch touches are bounded by its arrival window.
+        months = [r["month"] for r in staged.select("month").distinct().collect()]
+        if not months:
             return
-        rows = spark.read.parquet(silver).where(F.col("day").isin(days)).select(*cols)
-        counts = daily_fault_counts(rows)
+        rows = spark.read.parquet(silver).where(F.col("month").isin(months)).select(*cols)
+        counts = daily_fault_counts(rows).withColumn("month", F.trunc("day", "month"))
         (
-            counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day").parquet(gold)
+            counts.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("month").parquet(gold)
         )
 
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(landing)
