@@ -271,6 +271,24 @@ def forecast_kernel(y: np.ndarray, model: str, params: dict, h: int) -> np.ndarr
         steps = np.arange(1, h + 1)
         drift = 0.5 * slope * (steps - 1 + 1.0 / alpha - ((1 - alpha) ** n) / alpha)
         return level + drift
+    if model == "arima":
+        # ARIMA(p, d, 0) fitted by least squares on the d-times differenced series.
+        p, d = int(params["p"]), int(params.get("d", 0))
+        z = np.diff(y, n=d) if d else y.copy()
+        if len(z) <= p + 1:
+            return np.full(h, y[-1])
+        X = np.column_stack([np.ones(len(z) - p)] + [z[p - k - 1:len(z) - k - 1] for k in range(p)])
+        coef, *_ = np.linalg.lstsq(X, z[p:], rcond=None)
+        hist = list(z)
+        out = []
+        for _ in range(h):
+            nxt = coef[0] + sum(coef[k + 1] * hist[-k - 1] for k in range(p))
+            hist.append(nxt)
+            out.append(nxt)
+        f = np.array(out)
+        if d:
+            f = y[-1] + np.cumsum(f) if d == 1 else f
+        return f
     if model in ("croston", "sba", "tsb"):
         alpha = float(params["alpha"])
         nz = np.nonzero(y)[0]
@@ -304,6 +322,7 @@ def default_grid(season_lengths: Sequence[int] = (7, 14, 28)) -> list[tuple[str,
     grid += [("ses", {"alpha": a}) for a in (0.1, 0.3, 0.5)]
     grid += [("holt", {"alpha": a, "beta": b}) for a in (0.2, 0.5) for b in (0.05, 0.2)]
     grid += [("theta", {"alpha": a}) for a in (0.2, 0.5)]
+    grid += [("arima", {"p": p, "d": d}) for p in (1, 2) for d in (0, 1)]
     grid += [("croston", {"alpha": 0.1}), ("sba", {"alpha": 0.1}), ("tsb", {"alpha": 0.1, "beta": 0.1})]
     return grid
 

@@ -43,3 +43,22 @@ def needs_html_strip(df: DataFrame, col: str, marker: str = "<span") -> bool:
 def iso_timestamp(text: Column) -> Column:
     """ISO-8601 text (``Z`` meaning UTC) as a timestamp without zone; bad text gives NULL."""
     return F.regexp_replace(text, "Z$", "").try_cast("timestamp_ntz")
+
+
+METRICS_SCHEMA = (
+    "struct<value: array<struct<name: struct<value: string>, timeseries: array<struct<data: "
+    "array<struct<timeStamp: string, total: double>>>>>>>"
+)
+
+
+def flatten_metrics(df: DataFrame, body: str = "body") -> DataFrame:
+    """Unnest metric, series and point of a metrics response into ``(metric, time,
+    total)`` rows, and a grand total per metric."""
+    parsed = df.select(F.from_json(F.col(body), METRICS_SCHEMA).alias("m"))
+    metrics = parsed.select(F.explode("m.value").alias("v"))
+    series = metrics.select(F.col("v.name.value").alias("metric"), F.explode("v.timeseries").alias("s"))
+    points = series.select("metric", F.explode("s.data").alias("p")).select(
+        "metric", iso_timestamp(F.col("p.timeStamp")).alias("time"), F.col("p.total").alias("total")
+    )
+    totals = points.groupBy("metric").agg(F.sum("total").alias("grand_total"))
+    return points.join(totals, "metric")
