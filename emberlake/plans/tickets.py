@@ -119,15 +119,16 @@ FROM sess
 def collapse_chains(chained: DataFrame) -> DataFrame:
     """Each chain's last row, with every row's action items concatenated in time order.
 
-    Items are gathered in two levels, first per (device, chain, day) and then per
-    chain, so a long chain of a busy device is assembled from per-day pieces rather
+    Items are gathered in two levels, first per (device, chain, hour) and then per
+    chain, so a long chain of a busy device is assembled from per-hour pieces rather
     than from all its rows in one sort.
     """
     row = F.struct(*[F.col(c) for c in chained.columns])
     order = F.struct(*[F.col(c) for c in ORDER])
     # Each row's items as the inside of a compact JSON array ('' when it has none).
     inner = F.coalesce(F.regexp_extract(F.to_json(json_items(F.col("repair_actions"))), r"^\[(.*)\]$", 1), F.lit(""))
-    day = chained.withColumn("__day", _bucket()).withColumn("__inner", inner)
+    # Hour pieces: a busy device's chain is gathered an hour at a time.
+    day = chained.withColumn("__day", _bucket(1 / 24)).withColumn("__inner", inner)
 
     def joined(parts: str):
         texts = F.transform(F.array_sort(F.col(parts)), lambda p: p["i"])

@@ -244,3 +244,12 @@ def test_history_window_is_spread_over_buckets(spark, odd_root):
     plan = tickets.repair_sequence_features(spark, odd_root)._jdf.queryExecution().executedPlan().toString()
     assert "__run_bucket" in plan
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_order_value_narrows_to_exact_ranks(spark):
+    rng = random.Random(11)
+    vals = [float(rng.randint(0, 3000)) for _ in range(20_000)]  # many ties
+    df = spark.createDataFrame([(v,) for v in vals], "x double")
+    srt = sorted(vals)
+    for rank in (0, 777, 10_000, 19_999):
+        assert encoding.order_value(df, rank, accuracy=50, gather=200) == srt[rank]
