@@ -176,3 +176,12 @@ def regex_features(df: DataFrame, col: str, flags: Mapping[str, str], extract: t
         got = F.nullif(F.regexp_extract(F.col(col), pattern, 1), F.lit(""))
         out = out.withColumn(name, F.coalesce(F.col(fallback), got))
     return out
+
+
+def top_k(df: DataFrame, order_by: Sequence[Column], k: int, per: Sequence[str] | None = None) -> DataFrame:
+    """First ``k`` rows overall or per group. Per group, the ``row_number() <= k``
+    filter lets Spark keep only k rows per group on each executor before the shuffle."""
+    if not per:
+        return df.orderBy(*order_by).limit(k)
+    w = Window.partitionBy(*per).orderBy(*order_by)
+    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") <= k).drop("__rn")

@@ -197,18 +197,27 @@ def scoped_merge(
     spark: SparkSession,
     dim_path: str,
     change_set: DataFrame,
-    scope: list[str],
+    scope: list[str] | None,
     load_date: dt.date,
     stage_path: str,
+    predicate=None,
 ) -> DataFrame:
     """Merge in-scope change rows into a dimension stored partitioned by key bucket.
 
+    The scope is a tenant list (compared trimmed and case-blind) and/or a column
+    predicate over the change rows.
+
     Only the buckets that hold an in-scope changed or new key are read, merged,
     staged and written back with dynamic partition overwrite; every other partition
     of the stored dimension is left as it is. The expiry is the load date itself.
     """
-    wanted = [s.strip().lower() for s in scope]
-    in_scope = change_set.where(F.lower(F.trim(F.col("tenant"))).isin(wanted))
+    in_scope = change_set
+    if scope is not None:
+        wanted = [s.strip().lower() for s in scope]
+        in_scope = in_scope.where(F.lower(F.trim(F.col("tenant"))).isin(wanted))
+    if predicate is not None:
+        # Any further bound on the change rows (for example a date range).
+        in_scope = in_scope.where(predicate)
     in_scope = in_scope.withColumn("bucket", _scope_bucket(F.col(KEY)))
     stored = spark.read.parquet(dim_path)
     # The set of touched buckets is bounded by SCOPE_BUCKETS.

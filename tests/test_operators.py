@@ -108,3 +108,31 @@ def test_flatten_metrics(spark):
         {"timeStamp": "2024-01-01T00:00:00Z", "total": 2.0}, {"timeStamp": "2024-01-01T01:00:00Z", "total": 3.0}]}]}]})
     out = pages.flatten_metrics(spark.createDataFrame([(body,)], "body string")).collect()
     assert sorted(r.total for r in out) == [2.0, 3.0] and {r.grand_total for r in out} == {5.0}
+
+
+def test_top_k_and_prompt_styles(spark):
+    df = spark.createDataFrame([("a", 3), ("a", 1), ("a", 2), ("b", 5)], "g string, v int")
+    got = sorted((r.g, r.v) for r in rel.top_k(df, [F.col("v").desc()], 2, ["g"]).collect())
+    assert got == [("a", 2), ("a", 3), ("b", 5)]
+    q = spark.createDataFrame([("Why?", "Because", ["x", "y"])], "q string, a string, o array<string>")
+    row = q.select(
+        tx.format_prompt("inst", F.col("q"), system="Be brief.").alias("inst"),
+        tx.format_prompt("options", F.col("q"), F.col("a"), options=F.col("o")).alias("opts"),
+        tx.format_prompt("question_answer", F.col("q")).alias("qa"),
+    ).first()
+    assert row.inst == "[INST] <<SYS>>\nBe brief.\n<</SYS>>\n\nWhy? [/INST]"
+    assert row.opts == "Why?\nOPTIONS:\n- x\n- y\n Because"
+    assert row.qa == "Question: Why?\nAnswer:"
+
+
+def test_tokenizer_file_ids(spark, tmp_path):
+    from tokenizers import Tokenizer, models, pre_tokenizers
+
+    # A made-up three-word vocabulary.
+    tok = Tokenizer(models.WordLevel({"[UNK]": 0, "replace": 1, "fan": 2}, unk_token="[UNK]"))
+    tok.pre_tokenizer = pre_tokenizers.Whitespace()
+    path = str(tmp_path / "tok.json")
+    tok.save(path)
+    df = spark.createDataFrame([("replace fan",), (None,), ("replace psu",)], "t string")
+    got = [r.ids for r in df.select(tx.tokenizer_ids(F.col("t"), path).alias("ids")).collect()]
+    assert got == [[1, 2], None, [1, 0]]
