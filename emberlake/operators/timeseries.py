@@ -271,6 +271,19 @@ def forecast_kernel(y: np.ndarray, model: str, params: dict, h: int) -> np.ndarr
         steps = np.arange(1, h + 1)
         drift = 0.5 * slope * (steps - 1 + 1.0 / alpha - ((1 - alpha) ** n) / alpha)
         return level + drift
+    if model == "ces":
+        # Complex exponential smoothing (non-seasonal state-space form): the level l and
+        # the imaginary part c are smoothed with a0 and a1; forecasts run the states on.
+        a0, a1 = float(params["a0"]), float(params["a1"])
+        level, comp = y[0], y[0]
+        for v in y[1:]:
+            e = v - level
+            level, comp = (level - (1 - a1) * comp + (a0 - a1) * e, level + (1 - a0) * comp + (a0 + a1) * e)
+        out = []
+        for _ in range(h):
+            out.append(level)
+            level, comp = level - (1 - a1) * comp, level + (1 - a0) * comp
+        return np.array(out)
     if model == "arima":
         # ARIMA(p, d, 0) fitted by least squares on the d-times differenced series.
         p, d = int(params["p"]), int(params.get("d", 0))
@@ -323,6 +336,7 @@ def default_grid(season_lengths: Sequence[int] = (7, 14, 28)) -> list[tuple[str,
     grid += [("holt", {"alpha": a, "beta": b}) for a in (0.2, 0.5) for b in (0.05, 0.2)]
     grid += [("theta", {"alpha": a}) for a in (0.2, 0.5)]
     grid += [("arima", {"p": p, "d": d}) for p in (1, 2) for d in (0, 1)]
+    grid += [("ces", {"a0": a0, "a1": 1.0}) for a0 in (1.1, 1.4)]
     grid += [("croston", {"alpha": 0.1}), ("sba", {"alpha": 0.1}), ("tsb", {"alpha": 0.1, "beta": 0.1})]
     return grid
 

@@ -136,3 +136,9 @@ def test_tokenizer_file_ids(spark, tmp_path):
     df = spark.createDataFrame([("replace fan",), (None,), ("replace psu",)], "t string")
     got = [r.ids for r in df.select(tx.tokenizer_ids(F.col("t"), path).alias("ids")).collect()]
     assert got == [[1, 2], None, [1, 0]]
+
+
+def test_ces_kernel_tracks_a_level():
+    y = np.full(60, 5.0)
+    f = ts.forecast_kernel(y, "ces", {"a0": 1.2, "a1": 1.0}, 4)
+    assert np.all(np.isfinite(f)) and np.allclose(f, 5.0, atol=0.5)

@@ -253,3 +253,17 @@ def test_order_value_narrows_to_exact_ranks(spark):
     srt = sorted(vals)
     for rank in (0, 777, 10_000, 19_999):
         assert encoding.order_value(df, rank, accuracy=50, gather=200) == srt[rank]
+
+
+def test_salted_running_minutes_independent_of_partitioning(spark, odd_root):
+    from emberlake.plans import tickets
+
+    def run(parts):
+        spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+        out = tickets.salted_running_minutes(spark, odd_root)
+        return sorted(out.select(F.concat_ws("|", *out.columns).alias("r")).collect())
+
+    try:
+        assert run(3) == run(17)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
