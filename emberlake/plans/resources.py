@@ -207,9 +207,10 @@ def scoped_merge(
     The scope is a tenant list (compared trimmed and case-blind) and/or a column
     predicate over the change rows.
 
-    Only the buckets that hold an in-scope changed or new key are read, merged,
-    staged and written back with dynamic partition overwrite; every other partition
-    of the stored dimension is left as it is. The expiry is the load date itself.
+    Only the buckets that hold an in-scope changed or new key are read, merged and
+    written to ``stage_path``; the snapshot returned is the other stored partitions as
+    they are plus the staged ones, so only the affected scope is rewritten and the
+    stored files are never replaced. The expiry is the load date itself.
     """
     in_scope = change_set
     if scope is not None:
@@ -226,14 +227,10 @@ def scoped_merge(
     merged = merge_month(part, in_scope.drop("bucket"), load_date, expiry_offset_days=0)
     merged = scd2.conform(merged, DIM_SCHEMA).withColumn("bucket", _scope_bucket(F.col(KEY)))
     merged.write.partitionBy("bucket").parquet(stage_path)
-    (
-        spark.read.parquet(stage_path)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(dim_path)
-    )
-    return spark.read.parquet(dim_path).drop("bucket")
+    # The next snapshot: the stored partitions outside the scope, as they are, and the
+    # rewritten partitions of the scope. Nothing stored is overwritten.
+    untouched = stored.where(~F.col("bucket").isin(buckets))
+    return untouched.unionByName(spark.read.parquet(stage_path)).drop("bucket")
 
 
 def resource_merge_scoped(spark: SparkSession, root: str, scope: list[str] | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from emberlake.operators import timeseries as ts
 from emberlake.operators.running import dense_sequence
 from emberlake.session import new_work_dir, ship_library
+from emberlake.sources import sinks
 from emberlake.sources.tables import read_table
 
 HORIZON = 7
@@ -282,22 +283,11 @@ def forecast_report(panel_df: DataFrame, best: DataFrame, horizon: int = REPORT_
     return joined.groupBy("unique_id").applyInPandas(run, REPORT_SCHEMA)
 
 
-def publish_run(df: DataFrame, path: str, run_name: str, as_of: dt.date) -> DataFrame:
-    """Stamp rows with run name and date and write them partitioned by date; earlier
-    runs stay (dynamic partition overwrite replaces only this run's partition)."""
-    stamped = df.withColumns({"run_name": F.lit(run_name), "run_date": F.lit(as_of)})
-    (
-        stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_date", "run_name").parquet(path)
-    )
-    return df.sparkSession.read.parquet(path).where((F.col("run_date") == F.lit(as_of)) & (F.col("run_name") == run_name))
-
-
 def usage_forecast_report(spark: SparkSession, root: str) -> DataFrame:
     p = panel(spark, root)
     report = forecast_report(p, tune_models(p))
     as_of = p.agg(F.max("ds")).first()[0]
-    return publish_run(report, new_work_dir(spark, "usage_forecast_report"), "usage_forecast", as_of)
+    return sinks.write_run(report, new_work_dir(spark, "usage_forecast_report"), "usage_forecast", as_of)
 
 
 def usage_global_forecast(spark: SparkSession, root: str, horizon: int = HORIZON) -> DataFrame:

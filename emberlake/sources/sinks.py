@@ -71,13 +71,11 @@ def copy_table(df: DataFrame, base: str, name: str, targets: list[str]) -> DataF
 
 
 def write_run(df: DataFrame, path: str, run_name: str, as_of: dt.date) -> DataFrame:
-    """Stamp rows with a run name and date; every run is kept as its own partition."""
-    stamped = df.withColumns({"run_name": F.lit(run_name), "run_date": F.lit(as_of)})
-    (
-        stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_date", "run_name").parquet(path)
-    )
-    return df.sparkSession.read.parquet(path).where(
+    """Stamp rows with a run name and date; every run is kept as its own partition
+    folder, written once (a run that already exists is an error, not a replacement)."""
+    folder = f"{path.rstrip('/')}/run_date={as_of.isoformat()}/run_name={run_name}"
+    df.write.mode("errorifexists").parquet(folder)
+    return df.sparkSession.read.option("basePath", path).parquet(folder).where(
         (F.col("run_date") == F.lit(as_of)) & (F.col("run_name") == F.lit(run_name))
     )
 

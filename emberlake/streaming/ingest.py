@@ -33,21 +33,25 @@ def _local(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-def evolve_schema(spark: SparkSession, landing: str, schema_path: str) -> T.StructType:
-    """The stored schema plus any column the landed files add (never dropped or retyped)."""
+def evolve_schema(spark: SparkSession, landing: str, schema_dir: str) -> T.StructType:
+    """The latest stored schema plus any column the landed files add (never dropped or
+    retyped). Each widening is stored as a new numbered schema file."""
     seen = spark.read.option("mergeSchema", "true").parquet(landing).schema
-    stored = None
-    local = _local(schema_path)
-    if os.path.exists(local):
-        with open(local) as fh:
-            stored = T.StructType.fromJson(json.load(fh))
-    if stored is None:
+    local = _local(schema_dir)
+    os.makedirs(local, exist_ok=True)
+    versions = sorted(int(f.split(".")[0]) for f in os.listdir(local) if f.endswith(".json"))
+    if not versions:
         merged = seen
     else:
+        with open(os.path.join(local, f"{versions[-1]}.json")) as fh:
+            stored = T.StructType.fromJson(json.load(fh))
         names = {f.name for f in stored.fields}
-        merged = T.StructType(stored.fields + [f for f in seen.fields if f.name not in names])
-    os.makedirs(os.path.dirname(local), exist_ok=True)
-    with open(local, "w") as fh:
+        added = [f for f in seen.fields if f.name not in names]
+        if not added:
+            return stored
+        merged = T.StructType(stored.fields + added)
+    nxt = (versions[-1] + 1) if versions else 0
+    with open(os.path.join(local, f"{nxt}.json"), "x") as fh:
         json.dump(merged.jsonValue(), fh)
     return merged
 
@@ -66,7 +70,7 @@ def bronze_stream(
     max_bytes: int = MAX_BYTES_PER_TRIGGER,
 ) -> None:
     """Append every landed row to the bronze table with ``partition_name`` lineage."""
-    schema = evolve_schema(spark, landing, f"{checkpoint}/_schema/schema.json")
+    schema = evolve_schema(spark, landing, f"{checkpoint}_schema")
     stream = spark.readStream.schema(schema).option("maxBytesPerTrigger", str(max_bytes)).parquet(landing)
     out = stream.withColumn("partition_name", partition_name(F.col("source_file")))
     q = (
@@ -131,31 +135,27 @@ def daily_counts_stream(
 ) -> None:
     """Daily counts that late rows correct.
 
-    Each micro-batch lands its rows in the silver table under (creation month, batch
-    id) and then recomputes the gold rows of exactly the months it touched from
-    silver, replacing those month partitions. Both writes overwrite only their own
-    partitions, so a replayed batch changes nothing. Months rather than days keep the
-    number of files per batch small while still bounding the recomputation by the
-    batch's lateness window.
+    Each micro-batch lands its rows in the silver table under (batch id, creation
+    month) and then recomputes the gold rows of exactly the months it touched from
+    silver, as gold version ``batch_id``. Readers take each month from its highest
+    version (:func:`read_latest_months`). Both writes skip folders that exist, so a
+    replayed batch changes nothing, and nothing is ever overwritten. Months rather
+    than days keep the number of files per batch small while still bounding the
+    recomputation by the batch's lateness window.
     """
     cols = [f.name for f in schema.fields]
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        staged = batch.withColumns({"month": F.trunc(F.to_date("created_date"), "month"), "batch": F.lit(batch_id)})
-        (
-            staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month", "batch").parquet(silver)
-        )
+        staged = batch.withColumn("month", F.trunc(F.to_date("created_date"), "month"))
+        # A replayed batch finds its folder and skips it: the same batch has the same rows.
+        staged.write.mode("ignore").partitionBy("month").parquet(f"{silver}/batch={batch_id}")
         # The months one batch touches are bounded by its arrival window.
         months = [r["month"] for r in staged.select("month").distinct().collect()]
         if not months:
             return
         rows = spark.read.parquet(silver).where(F.col("month").isin(months)).select(*cols)
         counts = daily_fault_counts(rows).withColumn("month", F.trunc("day", "month"))
-        (
-            counts.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month").parquet(gold)
-        )
+        counts.repartition("month").write.mode("ignore").partitionBy("month").parquet(f"{gold}/version={batch_id}")
 
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(landing)
     q = stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -214,7 +214,7 @@ def run_status_stream(
             "run_id", F.col("__w.pipeline_name").alias("pipeline_name"), F.col("__w.status").alias("status"),
             "last_event_time", "events",
         )
-        out.write.mode("overwrite").parquet(f"{gold}/version={batch_id}")
+        out.write.mode("ignore").parquet(f"{gold}/version={batch_id}")
 
     q = (
         agg.writeStream.outputMode("update").foreachBatch(run)
@@ -228,3 +228,10 @@ def read_latest_versions(spark: SparkSession, gold: str, key: str) -> DataFrame:
     df = spark.read.parquet(gold)
     cols = [c for c in df.columns if c != "version"]
     return df.groupBy(key).agg(F.max_by(F.struct(*cols), F.col("version")).alias("__r")).select("__r.*")
+
+
+def read_latest_months(spark: SparkSession, gold: str) -> DataFrame:
+    """Each month's rows from the highest gold version that recomputed it."""
+    df = spark.read.parquet(gold)
+    latest = df.groupBy("month").agg(F.max("version").alias("version"))
+    return df.join(latest, ["month", "version"]).drop("version")
