@@ -12,9 +12,11 @@ time buckets:
    which hold one row per bucket rather than one per event;
 3. the prefix is joined back on ``(entity, bucket)`` and combined with the local value.
 
-Only associative aggregates are supported (sum, count, max, min). "Previous row" and
-"next row" values are expressed as ``max``/``min`` of a struct that starts with the
-order columns. The bucket must be a non-decreasing function of the first order column,
+Associative aggregates are supported (sum, count, max, min), and the previous and
+next row's value (``lag``/``lead``): a bucket-local lag or lead, with the first (last)
+row of a bucket taking the last (first) row of the neighbouring non-empty bucket.
+``lag``/``lead`` results are a struct with field ``v`` that is NULL only when there is
+no such row. The bucket must be a non-decreasing function of the first order column,
 so that the bucket order agrees with the row order.
 """
 
@@ -57,6 +59,10 @@ def _local_fn(kind: str, expr: Column) -> Column:
     return {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}[kind](expr)
 
 
+def _boxed(expr: Column) -> Column:
+    return F.struct(expr.alias("v"))
+
+
 def _merge_fn(kind: str, col: Column) -> Column:
     # Counts of buckets add up like sums.
     return {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min}[kind](col)
@@ -71,6 +77,8 @@ def _combine(kind: str, local: Column, outer: Column) -> Column:
         )
     if kind == "max":
         return F.greatest(local, outer)
+    if kind in ("lag", "lead"):
+        return F.coalesce(local, outer)
     return F.least(local, outer)
 
 
@@ -100,19 +108,34 @@ def running_aggregates(
     }
     local_cols = {}
     for i, agg in enumerate(aggs):
-        local_cols[f"__local_{i}"] = _local_fn(agg.kind, agg.expr).over(frames[agg.frame])
+        if agg.kind == "lag":
+            local_cols[f"__local_{i}"] = F.lag(_boxed(agg.expr)).over(rows_w)
+        elif agg.kind == "lead":
+            local_cols[f"__local_{i}"] = F.lead(_boxed(agg.expr)).over(rows_w)
+        else:
+            local_cols[f"__local_{i}"] = _local_fn(agg.kind, agg.expr).over(frames[agg.frame])
     work = work.withColumns(local_cols)
 
-    totals = work.groupBy(_KEY, _BUCKET).agg(
-        *[_local_fn(a.kind, a.expr).alias(f"__total_{i}") for i, a in enumerate(aggs)]
-    )
+    def total_fn(a: RunningAgg) -> Column:
+        if a.kind == "lag":
+            return F.max_by(_boxed(a.expr), F.struct(*order))
+        if a.kind == "lead":
+            return F.min_by(_boxed(a.expr), F.struct(*order))
+        return _local_fn(a.kind, a.expr)
+
+    totals = work.groupBy(_KEY, _BUCKET).agg(*[total_fn(a).alias(f"__total_{i}") for i, a in enumerate(aggs)])
     bucket_w = Window.partitionBy(_KEY).orderBy(_BUCKET) if keys else Window.orderBy(_BUCKET)
     earlier = bucket_w.rowsBetween(Window.unboundedPreceding, -1)
     later = bucket_w.rowsBetween(1, Window.unboundedFollowing)
     outer_cols = []
     for i, agg in enumerate(aggs):
-        frame = later if agg.frame == AFTER else earlier
-        outer_cols.append(_merge_fn(agg.kind, F.col(f"__total_{i}")).over(frame).alias(f"__outer_{i}"))
+        if agg.kind == "lag":
+            outer_cols.append(F.lag(F.col(f"__total_{i}")).over(bucket_w).alias(f"__outer_{i}"))
+        elif agg.kind == "lead":
+            outer_cols.append(F.lead(F.col(f"__total_{i}")).over(bucket_w).alias(f"__outer_{i}"))
+        else:
+            frame = later if agg.frame == AFTER else earlier
+            outer_cols.append(_merge_fn(agg.kind, F.col(f"__total_{i}")).over(frame).alias(f"__outer_{i}"))
     outer = totals.select(_KEY, _BUCKET, *outer_cols)
 
     joined = work.join(outer, [_KEY, _BUCKET], "left")

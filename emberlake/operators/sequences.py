@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.functions.dates import epoch_micros, hours_between
-from emberlake.operators.running import AFTER, BEFORE, THROUGH, RunningAgg, running_aggregates
+from emberlake.operators.running import BEFORE, THROUGH, RunningAgg, running_aggregates
 from emberlake.session import materialize
 
 DAY_MICROS = 86_400_000_000
@@ -41,7 +41,6 @@ def step_features(
     row and NULL when the previous end is NULL; ``expanding_mean`` is the mean of
     non-NULL ``value`` over strictly earlier rows, NULL when there are none.
     """
-    prev = _order_struct(order_cols, prev_end=F.col(end))
     out = running_aggregates(
         df,
         [entity],
@@ -49,13 +48,13 @@ def step_features(
         bucket,
         [
             RunningAgg("step_number", "count", F.lit(1), THROUGH),
-            RunningAgg("__prev", "max", prev, BEFORE),
+            RunningAgg("__prev", "lag", F.col(end)),
             RunningAgg("__sum_before", "sum", F.col(value), BEFORE),
             RunningAgg("__cnt_before", "count", F.col(value), BEFORE),
         ],
     )
     hours = F.when(F.col("__prev").isNull(), F.lit(0.0)).otherwise(
-        hours_between(F.col("__prev.prev_end"), F.col(start))
+        hours_between(F.col("__prev.v"), F.col(start))
     )
     mean = F.when(F.col("__cnt_before") > 0, F.col("__sum_before") / F.col("__cnt_before"))
     return out.withColumns(
@@ -101,7 +100,6 @@ def carried_features(
         F.col(category).isNotNull(),
         F.struct(F.col("__cat_count").alias("n"), _order_struct(order_cols).alias("pos"), F.col(category).alias("v")),
     )
-    prev_row = _order_struct(order_cols, v=F.col(category))
     last_known = F.when(F.col(fill_col).isNotNull(), _order_struct(order_cols, v=F.col(fill_col)))
     out = running_aggregates(
         materialize(counted, "category_counts"),
@@ -110,7 +108,7 @@ def carried_features(
         bucket,
         [
             RunningAgg("__mode", "max", mode_key, BEFORE),
-            RunningAgg("__prev", "max", prev_row, BEFORE),
+            RunningAgg("__prev", "lag", F.col(category)),
             RunningAgg("__last_known", "max", last_known, BEFORE),
         ],
     )
@@ -143,12 +141,12 @@ def sessionize(
         order,
         bucket,
         [
-            RunningAgg("__prev", "max", _order_struct(order_cols, t=F.col(ts)), BEFORE),
-            RunningAgg("__next", "min", _order_struct(order_cols, t=F.col(ts)), AFTER),
+            RunningAgg("__prev", "lag", F.col(ts)),
+            RunningAgg("__next", "lead", F.col(ts)),
         ],
     )
-    since_prev = epoch_micros(F.col(ts)) - epoch_micros(F.col("__prev.t"))
-    to_next = epoch_micros(F.col("__next.t")) - epoch_micros(F.col(ts))
+    since_prev = epoch_micros(F.col(ts)) - epoch_micros(F.col("__prev.v"))
+    to_next = epoch_micros(F.col("__next.v")) - epoch_micros(F.col(ts))
     flagged = neighbours.withColumns(
         {
             "__starts": (F.col("__prev").isNull() | (since_prev > gap)).cast("int"),
