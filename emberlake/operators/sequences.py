@@ -131,7 +131,8 @@ def sessionize(
 
     A row starts a session when it is the entity's first or its ``ts`` is more than
     the gap after the previous row's; ``session_id`` counts from 1. ``sequence_flag``
-    is 1 when the previous or the next row is within the gap.
+    is 1 when the previous or the next row is within the gap; ``session_last`` is 1 on
+    the last row of each session.
     """
     order = [F.col(c) for c in order_cols]
     gap = int(gap_hours * 3_600_000_000)
@@ -151,6 +152,7 @@ def sessionize(
         {
             "__starts": (F.col("__prev").isNull() | (since_prev > gap)).cast("int"),
             "sequence_flag": (F.coalesce(since_prev <= gap, F.lit(False)) | F.coalesce(to_next <= gap, F.lit(False))).cast("int"),
+            "session_last": (~F.coalesce(to_next <= gap, F.lit(False))).cast("int"),
         }
     )
     # The second pass reads the first one's output twice; stage it once.

@@ -119,41 +119,38 @@ FROM sess
 def collapse_chains(chained: DataFrame) -> DataFrame:
     """Each chain's last row, with every row's action items concatenated in time order.
 
+    The last row is flagged by the chaining pass, so it is a filter, not an aggregate.
     Items are gathered in two levels, first per (device, chain, hour) and then per
     chain, so a long chain of a busy device is assembled from per-hour pieces rather
-    than from all its rows in one sort.
+    than from all its rows in one sort; the result joins the last rows on (device,
+    chain).
     """
-    row = F.struct(*[F.col(c) for c in chained.columns])
     order = F.struct(*[F.col(c) for c in ORDER])
     # Each row's items as the inside of a compact JSON array ('' when it has none).
     inner = F.coalesce(F.regexp_extract(F.to_json(json_items(F.col("repair_actions"))), r"^\[(.*)\]$", 1), F.lit(""))
-    # Hour pieces: a busy device's chain is gathered an hour at a time.
-    day = chained.withColumn("__day", _bucket(1 / 24)).withColumn("__inner", inner)
+    pieces = chained.select(ENTITY, "session_id", _bucket(1 / 24).alias("__hour"), order.alias("o"), inner.alias("i"))
 
     def joined(parts: str):
         texts = F.transform(F.array_sort(F.col(parts)), lambda p: p["i"])
         return F.array_join(F.filter(texts, lambda t: t != F.lit("")), ",")
 
-    per_day = day.groupBy(ENTITY, "session_id", "__day").agg(
-        F.max_by(row, order).alias("__last"),
-        F.max(order).alias("__last_order"),
-        F.collect_list(F.struct(order.alias("o"), F.col("__inner").alias("i"))).alias("__parts"),
+    per_hour = pieces.groupBy(ENTITY, "session_id", "__hour").agg(
+        F.collect_list(F.struct("o", "i")).alias("__parts")
     ).withColumn("__inner", joined("__parts"))
-    per_chain = per_day.groupBy(ENTITY, "session_id").agg(
-        F.max_by(F.col("__last"), F.col("__last_order")).alias("__last"),
-        F.collect_list(F.struct(F.col("__day").alias("d"), F.col("__inner").alias("i"))).alias("__parts"),
-    )
-    items = F.concat(F.lit("["), joined("__parts"), F.lit("]"))
-    return per_chain.select(
+    per_chain = per_hour.groupBy(ENTITY, "session_id").agg(
+        F.collect_list(F.struct(F.col("__hour").alias("d"), F.col("__inner").alias("i"))).alias("__parts")
+    ).select(ENTITY, "session_id", F.concat(F.lit("["), joined("__parts"), F.lit("]")).alias("__actions"))
+    last = chained.where(F.col("session_last") == 1)
+    return last.join(per_chain, [ENTITY, "session_id"]).select(
         ENTITY,
         "session_id",
-        F.col("__last.ticket_id").alias("ticket_id"),
-        F.col("__last.created_date").alias("created_date"),
-        F.col("__last.fault_code").alias("fault_code"),
-        F.coalesce(F.col("__last.minutes_in_production"), F.lit(0.0)).alias("minutes_in_production"),
-        items.alias("repair_actions"),
-        F.col("__last.user_updated_by").alias("user_updated_by"),
-        F.col("__last.sku_id").alias("sku_id"),
+        "ticket_id",
+        "created_date",
+        "fault_code",
+        F.coalesce(F.col("minutes_in_production"), F.lit(0.0)).alias("minutes_in_production"),
+        F.col("__actions").alias("repair_actions"),
+        "user_updated_by",
+        "sku_id",
     )
 
 
