@@ -82,33 +82,14 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-_SHIPPED: set[str] = set()
-
-
 def ship_library(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (for pandas and Arrow functions).
+    """Let Python workers run this package's functions without installing it.
 
-    The package is zipped once per application into the shared work root and added
-    with ``addPyFile``, as one would ship it to a cluster with ``--py-files``.
+    The functions travel inside the serialised task, so no file is written and every
+    executor of the session has them, whatever file system it uses.
     """
-    import os
-    import zipfile
-
-    sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
-        return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = f"{work_root(spark)}/emberlake/_lib/{app}"
-    if target.startswith("file:"):
-        target = target[len("file:"):]
-    os.makedirs(target, exist_ok=True)
-    archive = os.path.join(target, "emberlake.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for base, _dirs, files in os.walk(pkg_dir):
-            for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
-                    full = os.path.join(base, name)
-                    zf.write(full, os.path.join("emberlake", os.path.relpath(full, pkg_dir)))
-    sc.addPyFile(archive)
-    _SHIPPED.add(app)
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])
