@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlake.llm import decontaminate, mixing, near_duplicates, quality, secrets
+from emberlake.llm import (
+    decontaminate, identifiers, mixing, near_duplicates, neighbours, quality, secrets, suffix_model, token_counts, web_archives,
+)
 from emberlake.sources.tables import read_table
 
 
@@ -36,3 +38,29 @@ def plan_mixture(spark: SparkSession, root: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share four fifths of their word pairs."""
     return near_duplicates.near_duplicates(read_table(spark, root, "documents"), words=2)
+
+
+def find_nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding."""
+    return neighbours.nearest_neighbours(read_table(spark, root, "embeddings"))
+
+
+def count_document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of every document, and whether they exceed a context of 512."""
+    return token_counts.count_tokens(read_table(spark, root, "documents"))
+
+
+def score_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Language-model score of every document, with a word-count score beside it."""
+    return suffix_model.text_scores(read_table(spark, root, "documents"))
+
+
+def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """E-mail addresses, IP addresses, card and phone numbers of every document."""
+    found = identifiers.find_identifiers(read_table(spark, root, "documents"))
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("plain_spans", 256).alias("base_sha256"), "spans")
+
+
+def archive_web_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to compressed web archives and read their records back."""
+    return web_archives.archive_pages(spark, read_table(spark, root, "pages")).drop("url")

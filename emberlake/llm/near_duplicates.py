@@ -8,7 +8,7 @@ in a table are candidates; each link is confirmed on the full shingle sets.
 A group of n similar documents never produces n^2 pairs: in every table the members are
 compared with one of them only, first inside each map task and then across tasks. Further
 passes take other members as hubs, and compare only documents that are still in different
-groups, until a pass finds no new link.
+groups, until two passes in a row find no new link.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from emberlake.session import materialize
 
 ROWS_IN_MEMORY = 2_000_000
 BROADCAST_IDS = 200_000
+QUIET_PASSES = 1
 
 
 def _profiles(words: int, half_keys: int, key_hashes: int):
@@ -153,15 +154,18 @@ def _same_set(batch):
     return np.asarray(batch.column("set_hash")), np.arange(len(batch))
 
 
-def _tables(half_keys: int):
+def _tables(half_keys: int, seed: int = 0):
+    """Tables of every node; a pass with a seed uses a quarter of them, other ones each time."""
+    some = [i for i in range(half_keys) if not seed or i % 4 == seed % 4]
+
     def expand(batch):
         if not len(batch):
             return np.zeros(0, np.int64), np.zeros(0, np.int64)
         short = np.frombuffer(b"".join(batch.column("half_keys").to_pylist()), np.uint64)
         short = short.reshape(len(batch), 2, half_keys)
         pair = np.arange(half_keys * half_keys, dtype=np.uint64).reshape(half_keys, half_keys)
-        keys = mix(short[:, 0, :, None] * np.uint64(5) + short[:, 1, None, :] + mix(pair))
-        return keys.reshape(-1).view(np.int64), np.repeat(np.arange(len(batch)), half_keys**2)
+        keys = mix(short[:, 0, some, None] * np.uint64(5) + short[:, 1, None, :] + mix(pair[some]))
+        return keys.reshape(-1).view(np.int64), np.repeat(np.arange(len(batch)), len(some) * half_keys)
 
     return expand
 
@@ -199,6 +203,13 @@ def _confirmed(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFram
     return map_arrow(both.select("a", "b", "left", "right"), _confirm(percent), "a long, b long")
 
 
+def _still_apart(candidates: DataFrame, groups: DataFrame) -> DataFrame:
+    """Candidates whose ends are in different components so far."""
+    own, other = (groups.select(F.col("node").alias(x), F.col("component").alias(f"in_{x}")) for x in "ab")
+    return (candidates.join(own, "a", "left").join(other, "b", "left")
+            .where(F.coalesce("in_a", "a") != F.coalesce("in_b", "b")).select("a", "b"))
+
+
 def _unnamed():
     """Node of a text without an id: above every real id, from its set hash."""
     return F.lit(2**62) + F.shiftrightunsigned("set_hash", 2)
@@ -214,14 +225,14 @@ def _shingle_sets(documents, id_column, text_column, words, ends, profiles) -> D
     return map_arrow(named.join(ends, "node", "left_semi"), _sets(words), "node long, shingles binary").distinct()
 
 
-def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, half_keys: int = 12,
+def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, half_keys: int = 14,
                     key_hashes: int = 3, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
     Returns ``(id, n_shingles, component_id, kept)``, one row per input row:
     ``component_id`` is the smallest id reachable over links, and ``kept`` marks the rows
     that carry it. A pair at the threshold meets in no table with probability
-    ``2 * (1 - s^key_hashes)^half_keys`` at most (about 4 in 10,000 for the defaults and
+    ``2 * (1 - s^key_hashes)^half_keys`` at most (about 1 in 10,000 for the defaults and
     s = 0.8); more similar pairs are missed far less often.
 
     Defined cases: null and empty texts have no shingles and link with nothing; texts with
@@ -246,14 +257,19 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, hal
     sets = materialize(_shingle_sets(documents, id_column, text_column, words, ends, profiles), "near_sets")
     met = materialize(heads.join(ends, "node", "left_semi"), "near_met")
 
-    links = materialize(_confirmed(candidates, sets, percent), "near_links")
+    nearest = candidates.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+    links = materialize(_confirmed(nearest, sets, percent), "near_links")
+    groups = minimum_links(links)
+    more = materialize(_confirmed(_still_apart(candidates, groups), sets, percent), "near_links")
+    quiet = 0
     for seed in itertools.count(1):
-        groups = minimum_links(links)
-        parts = met.join(groups, "node", "left").select("half_keys", "node", F.coalesce("component", "node").alias("part"))
-        more = materialize(_confirmed(link_by_key(parts, _tables(half_keys), seed), sets, percent), "near_links")
-        if more.isEmpty():
+        if not more.isEmpty():
+            links, quiet = links.union(more), 0
+            groups = minimum_links(links)
+        elif (quiet := quiet + 1) > QUIET_PASSES:
             break
-        links = links.union(more)
+        parts = met.join(groups, "node", "left").select("half_keys", "node", F.coalesce("component", "node").alias("part"))
+        more = materialize(_confirmed(link_by_key(parts, _tables(half_keys, seed), seed), sets, percent), "near_links")
     groups = minimum_links(links.union(copies))
     out = profiles.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     component = F.when(F.col("component") < 2**62, F.col("component"))
