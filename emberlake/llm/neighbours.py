@@ -71,7 +71,7 @@ def _best(k: int):
     return run
 
 
-def nearest_neighbours(vectors: DataFrame, queries: str = "vec_id % 50 = 0", k: int = 5, tables: int = 12, probes: int = 24,
+def nearest_neighbours(vectors: DataFrame, queries: str = "vec_id % 50 = 0", k: int = 5, tables: int = 8, probes: int = 8,
                        id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """The ``k`` nearest vectors by cosine of every row that meets the ``queries`` condition.
 
