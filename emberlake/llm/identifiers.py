@@ -72,7 +72,8 @@ def _plain_spans(text: Column, number: int) -> Column:
     """Spans of one kind that its fixed pattern finds and its check accepts."""
     kind = KINDS[number]
     valid = F.filter(_matches(text, _PATTERNS[kind]), lambda x: _valid(kind, x["found"]))
-    return F.transform(valid, lambda x: F.struct(F.lit(number).alias("kind"), x["start"].alias("start"), x["end"].alias("end")))
+    return F.transform(valid, lambda x: F.struct(
+        F.lit(number).alias("kind"), x["start"].alias("start"), x["end"].alias("end"), F.xxhash64(x["found"]).alias("value")))
 
 
 def _count(spans: Column, number: int) -> Column:
@@ -106,7 +107,7 @@ def find_identifiers(documents: DataFrame, id_column: str = "doc_id", text_colum
     scanned = materialize(docs.select("id", F.xxhash64("id", "text").alias("row_key"), F.concat(*plain).alias("plain"),
                                       _matches(F.col("text"), _TOKEN).alias("tokens")), "identifier_spans")
     added = _learned(scanned, confidence, support, rounds)
-    spans = F.concat("plain", F.coalesce("added", F.array().cast("array<struct<kind:int,start:int,end:int>>")))
+    spans = F.concat("plain", F.coalesce("added", F.array().cast("array<struct<kind:int,start:int,end:int,value:long>>")))
     counts = [_count(F.col("plain"), number).alias(f"n_{kind}") for number, kind in enumerate(KINDS)]
     return scanned.drop("tokens").join(added, "row_key", "left").select(
         F.col("id").alias(id_column), *counts, _written(F.col("plain")).alias("plain_spans"), _written(spans).alias("spans"))
@@ -119,6 +120,8 @@ def _learned(scanned: DataFrame, confidence: float, support: int, rounds: int) -
     # A token is a seed where a plain span starts in it, and no candidate where one only reaches into it.
     over = F.filter("plain", lambda x: (x["start"] < F.col("end")) & (x["end"] > F.col("start")))
     tokens = tokens.withColumn("over", over).withColumn("kind", F.get("over", F.lit(0))["kind"])
+    tokens = tokens.withColumn("trimmed", F.length(F.regexp_extract("found", r"[.,;:!?)\]}\"']*$", 0)))
+    tokens = tokens.withColumn("found", F.coalesce(F.get("over", F.lit(0))["value"], F.xxhash64("found")))
     tokens = tokens.where("word != '' and (kind is null or over[0].start >= start)")
     edges = materialize(tokens.groupBy("word", "found").agg(F.max("kind").alias("kind")), "identifier_edges")
     seeds = edges.where("kind is not null").select("found", F.col("kind").alias("as"), F.lit(1.0).alias("score")).distinct()
@@ -133,7 +136,6 @@ def _learned(scanned: DataFrame, confidence: float, support: int, rounds: int) -
         scores = seeds.union(new)
     if patterns.count() <= BROADCAST_PATTERNS:
         patterns = F.broadcast(patterns)
-    trimmed = F.length(F.regexp_extract("found", r"[.,;:!?)\]}\"']*$", 0))
     hits = tokens.where("kind is null").join(patterns, "word")
-    span = F.struct(F.col("as").alias("kind"), F.col("start"), (F.col("end") - trimmed).alias("end"))
+    span = F.struct(F.col("as").alias("kind"), F.col("start"), (F.col("end") - F.col("trimmed")).alias("end"), F.col("found").alias("value"))
     return hits.groupBy("row_key").agg(F.collect_set(span).alias("added"))

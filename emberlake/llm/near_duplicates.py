@@ -198,8 +198,18 @@ def _confirm(percent: int):
 
 
 def _confirmed(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    both = (candidates.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b")
-            .join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a"))
+    """The candidates that are similar enough. Only the sets of their ends are moved, as
+    long as the list of candidates is small enough to send to every task."""
+    candidates = materialize(candidates, "near_pairs")
+    small = candidates.count() <= BROADCAST_IDS
+
+    def side(end: str, name: str) -> DataFrame:
+        ends = F.broadcast(candidates.select(F.col(end).alias("node")).distinct())
+        needed = sets.join(ends, "node", "left_semi") if small else sets
+        return needed.select(F.col("node").alias(end), F.col("shingles").alias(name))
+
+    pairs = F.broadcast(candidates) if small else candidates
+    both = side("b", "right").join(pairs, "b").join(side("a", "left"), "a")
     return map_arrow(both.select("a", "b", "left", "right"), _confirm(percent), "a long, b long")
 
 
