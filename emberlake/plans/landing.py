@@ -77,7 +77,7 @@ def archive_metrics_extract(spark: SparkSession, root: str, member: str = "_metr
     return spark.read.parquet(f"{path}/bronze_telemetry")
 
 
-def flatten_workitems(page_df: DataFrame, strip: bool | None = None) -> tuple[DataFrame, DataFrame]:
+def flatten_workitems(page_df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Current row per work item from landed pages, and the pages that failed to parse.
 
     One row per id keeps the record with the highest ``rev``, ties to the later
@@ -101,11 +101,7 @@ def flatten_workitems(page_df: DataFrame, strip: bool | None = None) -> tuple[Da
     best = flat.groupBy("id").agg(
         F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct("rev", "fetched_at", "page_id")).alias("w")
     ).select("w.*")
-    if strip is None:
-        strip = pages.needs_html_strip(best, "description")
-    if strip:
-        best = best.withColumn("description", pages.strip_html(F.col("description")))
-    return best, rejects
+    return best.withColumn("description", pages.strip_html(F.col("description"))), rejects
 
 
 def workitem_flatten(spark: SparkSession, root: str) -> DataFrame:

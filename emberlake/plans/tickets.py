@@ -127,7 +127,8 @@ def collapse_chains(chained: DataFrame) -> DataFrame:
     """
     order = F.struct(*[F.col(c) for c in ORDER])
     # Each row's items as the inside of a compact JSON array ('' when it has none).
-    inner = F.coalesce(F.regexp_extract(F.to_json(json_items(F.col("repair_actions"))), r"^\[(.*)\]$", 1), F.lit(""))
+    items = F.to_json(json_items(F.col("repair_actions")))
+    inner = F.coalesce(F.substring(items, F.lit(2), F.length(items) - 2), F.lit(""))
     pieces = chained.select(ENTITY, "session_id", _bucket(1 / 24).alias("__hour"), order.alias("o"), inner.alias("i"))
 
     def joined(parts: str):

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import io
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -36,7 +37,7 @@ def _manifest_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
                 with zipfile.ZipFile(io.BytesIO(content)) as zf:
                     infos = zf.infolist()
             except (zipfile.BadZipFile, OSError, ValueError, EOFError) as exc:
-                out.append((path, None, None, mtime, UNREADABLE, str(exc)[:200]))
+                out.append((path, None, None, mtime, UNREADABLE, str(exc)))
                 continue
             for info in infos:
                 out.append((path, info.filename, int(info.file_size), mtime, OK, None))
@@ -75,13 +76,14 @@ def _extract_batches(member: str):
                         names = [i.filename for i in zf.infolist()]
                         hit = next((n for n in names if member in n), None)
                         raw = zf.read(hit) if hit is not None else None
-                except (zipfile.BadZipFile, OSError, ValueError, EOFError, KeyError) as exc:
-                    records.append(reject(path, UNREADABLE, str(exc)[:200]))
+                    if raw is None:
+                        records.append(reject(path, NO_MEMBER, None))
+                        continue
+                    rows = pd.read_csv(io.BytesIO(raw), dtype=str, keep_default_na=False, na_filter=False)
+                except (zipfile.BadZipFile, zlib.error, OSError, ValueError, EOFError, KeyError, RuntimeError) as exc:
+                    # RuntimeError covers encrypted members and unknown compression, ValueError bad or empty CSV.
+                    records.append(reject(path, UNREADABLE, str(exc)))
                     continue
-                if raw is None:
-                    records.append(reject(path, NO_MEMBER, None))
-                    continue
-                rows = pd.read_csv(io.BytesIO(raw), dtype=str, keep_default_na=False, na_filter=False)
                 present = [f for f in CSV_FIELDS if f in rows.columns]
                 for values in rows[present].itertuples(index=False, name=None):
                     rec = dict.fromkeys(cols)

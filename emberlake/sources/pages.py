@@ -35,11 +35,6 @@ def strip_html(col: Column) -> Column:
     return F.regexp_replace(col, "<[^>]*>", " ")
 
 
-def needs_html_strip(df: DataFrame, col: str, marker: str = "<span") -> bool:
-    """One-row probe: does any value contain the marker?"""
-    return bool(df.agg(F.max(F.col(col).contains(marker).cast("int"))).first()[0] or 0)
-
-
 def iso_timestamp(text: Column) -> Column:
     """ISO-8601 text (``Z`` meaning UTC) as a timestamp without zone; bad text gives NULL."""
     return F.regexp_replace(text, "Z$", "").try_cast("timestamp_ntz")

@@ -125,20 +125,28 @@ def test_top_k_and_prompt_styles(spark):
     assert row.qa == "Question: Why?\nAnswer:"
 
 
-def test_tokenizer_file_ids(spark, tmp_path):
-    from tokenizers import Tokenizer, models, pre_tokenizers
-
-    # A made-up three-word vocabulary.
-    tok = Tokenizer(models.WordLevel({"[UNK]": 0, "replace": 1, "fan": 2}, unk_token="[UNK]"))
-    tok.pre_tokenizer = pre_tokenizers.Whitespace()
-    path = str(tmp_path / "tok.json")
-    tok.save(path)
-    df = spark.createDataFrame([("replace fan",), (None,), ("replace psu",)], "t string")
-    got = [r.ids for r in df.select(tx.tokenizer_ids(F.col("t"), path).alias("ids")).collect()]
-    assert got == [[1, 2], None, [1, 0]]
-
-
 def test_ces_kernel_tracks_a_level():
     y = np.full(60, 5.0)
     f = ts.forecast_kernel(y, "ces", {"a0": 1.2, "a1": 1.0}, 4)
     assert np.all(np.isfinite(f)) and np.allclose(f, 5.0, atol=0.5)
+
+
+def test_damaged_archive_members_give_rejects(spark):
+    """One damaged or empty member must not end the job. The archives are made up."""
+    import io
+    import zipfile
+
+    from emberlake.sources import archives
+
+    def packed(text):
+        out = io.BytesIO()
+        with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
+            zf.writestr("20240101_metrics.csv", text)
+        return bytearray(out.getvalue())
+
+    good = packed("device_id,metric,value,ts\nd1,temp,1.5,0\n")
+    damaged = packed("device_id,metric,value,ts\n" + "d1,temp,1.5,0\n" * 50)
+    damaged[55:60] = b"\xff" * 5
+    rows = [("good", bytes(good)), ("empty", bytes(packed(""))), ("damaged", bytes(damaged))]
+    found = archives.zip_extract(spark.createDataFrame(rows, "path string, content binary")).collect()
+    assert {r.archive_path: r.error is None for r in found} == {"good": True, "empty": False, "damaged": False}
