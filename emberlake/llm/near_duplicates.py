@@ -8,7 +8,7 @@ in a table are candidates; each link is confirmed on the full shingle sets.
 A group of n similar documents never produces n^2 pairs: in every table the members are
 compared with one of them only, first inside each map task and then across tasks. Further
 passes take other members as hubs, and compare only documents that are still in different
-groups, until two passes in a row find no new link.
+groups, until a pass finds no new link.
 """
 
 from __future__ import annotations
@@ -26,7 +26,6 @@ from emberlake.session import materialize
 
 ROWS_IN_MEMORY = 2_000_000
 BROADCAST_IDS = 200_000
-QUIET_PASSES = 1
 
 
 def _profiles(words: int, half_keys: int, key_hashes: int):
@@ -155,8 +154,8 @@ def _same_set(batch):
 
 
 def _tables(half_keys: int, seed: int = 0):
-    """Tables of every node; a pass with a seed uses a quarter of them, other ones each time."""
-    some = [i for i in range(half_keys) if not seed or i % 4 == seed % 4]
+    """Tables of every node; a pass with a seed uses half of them, other ones each time."""
+    some = [i for i in range(half_keys) if not seed or i % 2 == seed % 2]
 
     def expand(batch):
         if not len(batch):
@@ -271,12 +270,11 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, hal
     links = materialize(_confirmed(nearest, sets, percent), "near_links")
     groups = minimum_links(links)
     more = materialize(_confirmed(_still_apart(candidates, groups), sets, percent), "near_links")
-    quiet = 0
     for seed in itertools.count(1):
         if not more.isEmpty():
-            links, quiet = links.union(more), 0
+            links = links.union(more)
             groups = minimum_links(links)
-        elif (quiet := quiet + 1) > QUIET_PASSES:
+        elif seed > 1:
             break
         parts = met.join(groups, "node", "left").select("half_keys", "node", F.coalesce("component", "node").alias("part"))
         more = materialize(_confirmed(link_by_key(parts, _tables(half_keys, seed), seed), sets, percent), "near_links")
