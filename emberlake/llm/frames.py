@@ -9,7 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberlake.session import cut_lineage, ship_library
+from emberlake.session import materialize, ship_library
+
+LINKS_IN_MEMORY = 2_000_000
 
 
 def text_bytes(text: str | Column) -> Column:
@@ -51,31 +53,70 @@ def binary_rows(values: np.ndarray) -> pa.Array:
         pa.binary(width), len(values), [None, pa.py_buffer(values.tobytes())]).cast(pa.binary())
 
 
+def _roots(u: np.ndarray, v: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every node of the links but the smallest of its component, and that smallest node."""
+    nodes, ends = np.unique(np.concatenate([u, v]), return_inverse=True)
+    a, b = ends[: len(u)], ends[len(u):]
+    root = np.arange(len(nodes))
+    while True:
+        low = np.minimum(root[a], root[b])
+        if (root[a] == root[b]).all():
+            break
+        np.minimum.at(root, root[a], low)
+        np.minimum.at(root, root[b], low)
+        while (root[root] != root).any():
+            root = root[root]
+    child = root != np.arange(len(nodes))
+    return nodes[child], nodes[root[child]]
+
+
+def _forest(batches):
+    """Replace the links of a task by links from each node to the smallest one it reaches.
+
+    Works in blocks. The last node of a block is carried into the next, so over links
+    sorted by ``u`` all links of one ``u`` are seen together."""
+    held, count = [], 0
+    for batch in batches:
+        held.append((np.asarray(batch.column("u")), np.asarray(batch.column("v"))))
+        count += len(batch)
+        if count >= LINKS_IN_MEMORY:
+            last = held[-1][0][-1]
+            u, v = _roots(*(np.concatenate(x) for x in zip(*held)))
+            carried = u == last
+            yield pa.RecordBatch.from_arrays([pa.array(u[~carried]), pa.array(v[~carried])], ["u", "v"])
+            held, count = [(u[carried], v[carried])], 0
+    if held:
+        u, v = _roots(*(np.concatenate(x) for x in zip(*held)))
+        yield pa.RecordBatch.from_arrays([pa.array(u), pa.array(v)], ["u", "v"])
+
+
 def minimum_links(edges: DataFrame) -> DataFrame:
     """Connected components of links ``(a, b)`` as rows ``(node, component)``.
 
-    Alternates large-star and small-star steps (each node's neighbours are re-linked to
-    the smallest node next to it) until nothing changes, which takes a number of steps
-    that grows with the logarithm of the longest chain. Every step is a grouped minimum
-    and a join; each is checkpointed into the shared folder. The component is the
-    smallest node in it. Nodes without a link do not appear.
+    Each step shortens every link to the smallest neighbour of its lower end, then merges
+    the links of each task and of each upper end. The steps end when every node is linked to
+    its component only; their number grows with the logarithm of the longest chain. A node with very many links
+    sends on one link a task. Every step is written to the shared folder. The component is
+    the smallest node in it. Nodes without a link do not appear.
     """
-    links = edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").distinct()
-    state = [F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))]
-    links = cut_lineage(links)
-    before = links.agg(*state).first()
-    while True:
-        both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        large = both.join(low, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        large = large.where("u != v").distinct()
-        low = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(low, "u").select(F.explode(F.array(
-            F.struct(F.col("u"), F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")),
-        )).alias("x")).select("x.*").where("u != v").distinct()
-        links = cut_lineage(small)
-        now = links.agg(*state).first()
-        if now == before:
-            return links.groupBy("u").agg(F.min("v").alias("component")).withColumnRenamed("u", "node").union(
-                links.select("v", "v").distinct())
-        before = now
+
+    schema = "u long, v long"
+
+    def merged(links: DataFrame) -> DataFrame:
+        dealt = links.repartition("u").sortWithinPartitions("u", "v")
+        return materialize(map_arrow(dealt, _forest, schema), "links")
+
+    links = edges.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+    links = merged(map_arrow(links, _forest, schema))
+    while not _all_stars(links):
+        lower = links.groupBy(F.col("u").alias("v")).agg(F.min("v").alias("next"))
+        links = merged(links.join(lower, "v", "left").select("u", F.coalesce("next", "v").alias("v")))
+    return links.select(F.col("u").alias("node"), F.col("v").alias("component")).union(links.select("v", "v").distinct())
+
+
+def _all_stars(links: DataFrame) -> bool:
+    """Whether every node has one lower end at most, and no lower end has one itself."""
+    ends = links.select(F.col("u").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        links.select("v", F.lit(0), F.lit(1)))
+    seen = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return seen.where(F.col("up") + F.col("down") > 1).where("up > 0").isEmpty()

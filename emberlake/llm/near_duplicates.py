@@ -267,18 +267,16 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, hal
     met = materialize(heads.join(ends, "node", "left_semi"), "near_met")
 
     nearest = candidates.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-    links = materialize(_confirmed(nearest, sets, percent), "near_links")
-    groups = minimum_links(links)
+    groups = minimum_links(materialize(_confirmed(nearest, sets, percent), "near_links"))
     more = materialize(_confirmed(_still_apart(candidates, groups), sets, percent), "near_links")
     for seed in itertools.count(1):
         if not more.isEmpty():
-            links = links.union(more)
-            groups = minimum_links(links)
+            groups = minimum_links(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
         elif seed > 1:
             break
         parts = met.join(groups, "node", "left").select("half_keys", "node", F.coalesce("component", "node").alias("part"))
         more = materialize(_confirmed(link_by_key(parts, _tables(half_keys, seed), seed), sets, percent), "near_links")
-    groups = minimum_links(links.union(copies))
+    groups = minimum_links(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(copies))
     out = profiles.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     component = F.when(F.col("component") < 2**62, F.col("component"))
     return out.select(F.col("id").alias(id_column), "n_shingles", component.alias("component_id"),
