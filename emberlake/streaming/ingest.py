@@ -2,24 +2,26 @@
 
 * :func:`bronze_stream` appends landed change exports to a bronze table, adding lineage;
   the schema may gain columns between restarts (stored beside the checkpoint).
-* :func:`dedupe_stream` writes each distinct row once, whatever its lateness, keeping
-  de-duplication state for a bounded event-time window.
+* :func:`dedupe_stream` writes each distinct row once, whatever its lateness, by comparing
+  a batch with the stored months that it touches.
 * :func:`daily_counts_stream` keeps per-day counts correct under late rows by
   recomputing only the months a micro-batch touches.
-* :func:`run_status_stream` keeps the latest status per run in Spark's state store and
-  appends each micro-batch's changed runs as a new version.
+* :func:`run_status_stream` merges each micro-batch's new events into the latest status
+  per run and appends the changed runs as a new version.
 
 Every job runs with ``trigger(availableNow=True)``: it processes what has landed and
 stops; starting it again resumes from its checkpoint without losing or repeating rows.
 Sinks are file sinks (exactly-once through their metadata log) or ``foreachBatch``
-writers that are idempotent per batch id.
+writers (:func:`write_batch`): every attempt at a batch has its own folder and is listed
+once it is whole, and readers take one whole attempt of each batch.
 """
 
 from __future__ import annotations
 
 import json
-import os
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,30 +31,72 @@ from emberlake.functions.dates import epoch_micros
 MAX_BYTES_PER_TRIGGER = 5 * 1024 ** 3  # at most 5 GB of input per micro-batch
 
 
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or nothing when it was never written."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def write_batch(rows: DataFrame, folder: str, batch_id: int, *partition_by: str) -> None:
+    """Write one attempt at a micro-batch, then list it as whole.
+
+    A writer that dies leaves an unlisted attempt, which no reader takes; the replayed
+    batch writes another one."""
+    attempt = f"try-{uuid.uuid4().hex}"
+    (rows.write.partitionBy(*partition_by) if partition_by else rows.write).parquet(f"{folder}/rows/batch={batch_id}/attempt={attempt}")
+    listed = rows.sparkSession.range(1).select(F.lit(batch_id).cast("long").alias("batch"), F.lit(attempt).alias("attempt"))
+    listed.coalesce(1).write.mode("append").parquet(f"{folder}/whole")
+
+
+def read_batches(spark: SparkSession, folder: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """Rows of all whole batches with their ``batch`` number; nothing before the first."""
+    listed = _stored(spark, f"{folder}/whole")
+    if listed is None:
+        return None
+    # One row per micro-batch.
+    whole = listed.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(f"{folder}/rows").join(F.broadcast(whole), ["batch", "attempt"]).drop("attempt")
+
+
+def _month(time: str) -> Column:
+    return F.coalesce(F.date_format(time, "yyyy-MM"), F.lit("none"))
+
+
+def _months(rows: DataFrame, time: str) -> list[str]:
+    """Months that a batch touches, bounded by its arrival window."""
+    return [r["month"] for r in rows.select(_month(time).alias("month")).distinct().collect()]
+
+
+def new_rows(batch: DataFrame, batch_id: int, folder: str, time: str) -> DataFrame:
+    """Distinct rows of a batch that no earlier batch in ``folder`` holds. Only the stored
+    months that the batch touches are read."""
+    stored = read_batches(batch.sparkSession, folder, batch.schema)
+    if stored is None:
+        return batch.distinct()
+    earlier = stored.where((F.col("batch") < batch_id) & F.col("month").isin(_months(batch, time)))
+    return batch.subtract(earlier.select(*batch.columns))
 
 
 def evolve_schema(spark: SparkSession, landing: str, schema_dir: str) -> T.StructType:
     """The latest stored schema plus any column the landed files add (never dropped or
-    retyped). Each widening is stored as a new numbered schema file."""
+    retyped). Each widening is stored as a new numbered row below ``schema_dir``."""
     seen = spark.read.option("mergeSchema", "true").parquet(landing).schema
-    local = _local(schema_dir)
-    os.makedirs(local, exist_ok=True)
-    versions = sorted(int(f.split(".")[0]) for f in os.listdir(local) if f.endswith(".json"))
-    if not versions:
-        merged = seen
-    else:
-        with open(os.path.join(local, f"{versions[-1]}.json")) as fh:
-            stored = T.StructType.fromJson(json.load(fh))
-        names = {f.name for f in stored.fields}
-        added = [f for f in seen.fields if f.name not in names]
-        if not added:
-            return stored
-        merged = T.StructType(stored.fields + added)
-    nxt = (versions[-1] + 1) if versions else 0
-    with open(os.path.join(local, f"{nxt}.json"), "x") as fh:
-        json.dump(merged.jsonValue(), fh)
+    versions = _stored(spark, schema_dir)
+    last = versions.orderBy(F.desc("version")).first() if versions is not None else None
+    stored = T.StructType.fromJson(json.loads(last["schema"])) if last else T.StructType([])
+    names = set(stored.names)
+    added = [f for f in seen.fields if f.name not in names]
+    if not added:
+        return stored
+    merged = T.StructType(stored.fields + added)
+    version = last["version"] + 1 if last else 0
+    spark.range(1).select(F.lit(version).alias("version"), F.lit(merged.json()).alias("schema")).coalesce(1).write.mode(
+        "append").parquet(schema_dir)
     return merged
 
 
@@ -89,6 +133,12 @@ def read_bronze(spark: SparkSession, bronze: str) -> DataFrame:
     return spark.read.option("mergeSchema", "true").parquet(bronze)
 
 
+def _run_batches(spark: SparkSession, landing: str, checkpoint: str, schema: T.StructType, max_files: int, run) -> None:
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(landing)
+    q = stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    q.awaitTermination()
+
+
 def dedupe_stream(
     spark: SparkSession,
     landing: str,
@@ -96,24 +146,16 @@ def dedupe_stream(
     checkpoint: str,
     schema: T.StructType,
     event_time: str,
-    delay: str = "3 days",
     max_files: int = 1,
 ) -> None:
-    """Write each distinct row once. State is kept for ``delay`` of arrival time; rows
-    arrive in ``event_time`` order, so a copy always meets its first row in state."""
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(landing)
-    cols = [f.name for f in schema.fields]
-    keyed = stream.withColumn("__event", F.col(event_time).cast("timestamp"))
-    deduped = keyed.withWatermark("__event", delay).dropDuplicatesWithinWatermark(cols).drop("__event")
-    q = (
-        deduped.writeStream.format("parquet")
-        .option("path", silver)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+    """Write each distinct row once, however late it or its copies arrive. Read the
+    result with :func:`read_batches`."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        fresh = new_rows(batch, batch_id, silver, event_time)
+        write_batch(fresh.withColumn("month", _month(event_time)), silver, batch_id, "month")
+
+    _run_batches(spark, landing, checkpoint, schema, max_files, run)
 
 
 def daily_fault_counts(rows: DataFrame) -> DataFrame:
@@ -135,31 +177,20 @@ def daily_counts_stream(
 ) -> None:
     """Daily counts that late rows correct.
 
-    Each micro-batch lands its rows in the silver table under (batch id, creation
-    month) and then recomputes the gold rows of exactly the months it touched from
-    silver, as gold version ``batch_id``. Readers take each month from its highest
-    version (:func:`read_latest_months`). Both writes skip folders that exist, so a
-    replayed batch changes nothing, and nothing is ever overwritten. Months rather
+    Each micro-batch lands its rows in the silver table by creation month, and then
+    recomputes the gold rows of exactly the months it touched. Readers take each month
+    from the latest batch that recomputed it (:func:`read_latest_months`). Months rather
     than days keep the number of files per batch small while still bounding the
     recomputation by the batch's lateness window.
     """
-    cols = [f.name for f in schema.fields]
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        staged = batch.withColumn("month", F.trunc(F.to_date("created_date"), "month"))
-        # A replayed batch finds its folder and skips it: the same batch has the same rows.
-        staged.write.mode("ignore").partitionBy("month").parquet(f"{silver}/batch={batch_id}")
-        # The months one batch touches are bounded by its arrival window.
-        months = [r["month"] for r in staged.select("month").distinct().collect()]
-        if not months:
-            return
-        rows = spark.read.parquet(silver).where(F.col("month").isin(months)).select(*cols)
-        counts = daily_fault_counts(rows).withColumn("month", F.trunc("day", "month"))
-        counts.repartition("month").write.mode("ignore").partitionBy("month").parquet(f"{gold}/version={batch_id}")
+        write_batch(batch.withColumn("month", _month("created_date")), silver, batch_id, "month")
+        touched = read_batches(spark, silver, schema).where(F.col("month").isin(_months(batch, "created_date")))
+        counts = daily_fault_counts(touched.select(*schema.names)).withColumn("month", _month("day"))
+        write_batch(counts.repartition("month"), gold, batch_id, "month")
 
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(landing)
-    q = stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
+    _run_batches(spark, landing, checkpoint, schema, max_files, run)
 
 
 def latest_status_key(event_time: Column, status: Column, preferred: str = "Succeeded") -> Column:
@@ -186,52 +217,50 @@ def run_status(rows: DataFrame) -> DataFrame:
 def run_status_stream(
     spark: SparkSession,
     landing: str,
+    silver: str,
     gold: str,
     checkpoint: str,
     schema: T.StructType,
-    delay: str = "1 day",
     max_files: int = 1,
 ) -> None:
-    """Latest status per run from a stream of run-log rows.
+    """Latest status per run from a stream of run-log rows, however late they arrive.
 
-    Repeated log rows are dropped within ``delay`` of event time; the per-run state
-    lives in Spark's state store. Each micro-batch appends the runs it changed as
-    version ``batch_id`` (idempotent per batch); readers take each run's latest version.
+    Log rows that an earlier batch holds are left out. The others are merged with the
+    runs' last known status, and the changed runs are written as a new version; readers
+    take each run's latest one (:func:`read_latest_versions`).
     """
-    cols = [f.name for f in schema.fields]
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(landing)
-    keyed = stream.withColumn("__event", F.col("event_time").cast("timestamp"))
-    deduped = keyed.withWatermark("__event", delay).dropDuplicatesWithinWatermark(cols)
-    key = latest_status_key(F.col("event_time"), F.col("status"))
-    agg = deduped.groupBy("run_id").agg(
-        F.min_by(F.struct("status", "pipeline_name"), key).alias("__w"),
-        F.max("event_time").alias("last_event_time"),
-        F.count(F.lit(1)).alias("events"),
-    )
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select(
-            "run_id", F.col("__w.pipeline_name").alias("pipeline_name"), F.col("__w.status").alias("status"),
-            "last_event_time", "events",
-        )
-        out.write.mode("ignore").parquet(f"{gold}/version={batch_id}")
+        fresh = new_rows(batch, batch_id, silver, "event_time")
+        write_batch(fresh.withColumn("month", _month("event_time")), silver, batch_id, "month")
+        changed = run_status(read_batches(spark, silver, schema).where(F.col("batch") == batch_id).select(*schema.names))
+        known = read_batches(spark, gold, changed.schema)
+        if known is not None:
+            before = latest_versions(known.where(F.col("batch") < batch_id), "run_id")
+            both = changed.union(before.join(changed.select("run_id"), "run_id", "left_semi").select(*changed.columns))
+            key = latest_status_key(F.col("last_event_time"), F.col("status"))
+            changed = both.groupBy("run_id").agg(
+                F.min_by(F.struct("pipeline_name", "status"), key).alias("__w"),
+                F.max("last_event_time").alias("last_event_time"), F.sum("events").alias("events"),
+            ).select("run_id", "__w.*", "last_event_time", "events")
+        write_batch(changed, gold, batch_id)
 
-    q = (
-        agg.writeStream.outputMode("update").foreachBatch(run)
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    )
-    q.awaitTermination()
+    _run_batches(spark, landing, checkpoint, schema, max_files, run)
+
+
+def latest_versions(rows: DataFrame, key: str) -> DataFrame:
+    """Each key's row from its latest batch."""
+    columns = [c for c in rows.columns if c != "batch"]
+    return rows.groupBy(key).agg(F.max_by(F.struct(*columns), "batch").alias("__r")).select("__r.*")
 
 
 def read_latest_versions(spark: SparkSession, gold: str, key: str) -> DataFrame:
-    """Each key's row from its highest version."""
-    df = spark.read.parquet(gold)
-    cols = [c for c in df.columns if c != "version"]
-    return df.groupBy(key).agg(F.max_by(F.struct(*cols), F.col("version")).alias("__r")).select("__r.*")
+    """Each key's row from the latest whole batch that wrote it."""
+    return latest_versions(read_batches(spark, gold), key)
 
 
 def read_latest_months(spark: SparkSession, gold: str) -> DataFrame:
-    """Each month's rows from the highest gold version that recomputed it."""
-    df = spark.read.parquet(gold)
-    latest = df.groupBy("month").agg(F.max("version").alias("version"))
-    return df.join(latest, ["month", "version"]).drop("version")
+    """Each month's rows from the latest whole batch that recomputed it."""
+    rows = read_batches(spark, gold)
+    latest = rows.groupBy("month").agg(F.max("batch").alias("batch"))
+    return rows.join(latest, ["month", "batch"]).drop("batch")
