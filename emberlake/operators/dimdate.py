@@ -137,7 +137,8 @@ def dim_date(
     }
     out = cal.withColumns(cols).withColumns(_week_columns(d))
     if with_holidays:
-        hol = holidays(spark, start.year, end.year).groupBy("date").agg(
+        # One year more: its New Year may be observed on 31 December.
+        hol = holidays(spark, start.year, end.year + 1).groupBy("date").agg(
             F.array_join(F.array_sort(F.collect_set("holiday_name")), ", ").alias("holiday_name")
         )
         out = out.join(F.broadcast(hol), "date", "left").withColumn(

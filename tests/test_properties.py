@@ -267,3 +267,8 @@ def test_salted_running_minutes_independent_of_partitioning(spark, odd_root):
         assert run(3) == run(17)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_new_year_observed_on_the_last_day(spark):
+    day = dim_date(spark, dt.date(2021, 12, 31), dt.date(2021, 12, 31), with_holidays=True).first()
+    assert day["is_holiday"] == 1
