@@ -98,6 +98,9 @@ def minimum_links(edges: DataFrame) -> DataFrame:
     its component only; their number grows with the logarithm of the longest chain. A node with very many links
     sends on one link a task. Every step is written to the shared folder. The component is
     the smallest node in it. Nodes without a link do not appear.
+
+    When fewer than ``LINKS_IN_MEMORY`` links are left after a step (32 MB), one task
+    finishes them, as further steps would cost more than they spread.
     """
 
     schema = "u long, v long"
@@ -107,10 +110,15 @@ def minimum_links(edges: DataFrame) -> DataFrame:
         return materialize(map_arrow(dealt, _forest, schema), "links")
 
     links = edges.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-    links = merged(map_arrow(links, _forest, schema))
-    while not _all_stars(links):
+    links = materialize(map_arrow(links, _forest, schema), "links")
+    while links.count() >= LINKS_IN_MEMORY:
+        links = merged(links)
+        if _all_stars(links):
+            break
         lower = links.groupBy(F.col("u").alias("v")).agg(F.min("v").alias("next"))
         links = merged(links.join(lower, "v", "left").select("u", F.coalesce("next", "v").alias("v")))
+    else:
+        links = materialize(map_arrow(links.coalesce(1), _forest, schema), "links")
     return links.select(F.col("u").alias("node"), F.col("v").alias("component")).union(links.select("v", "v").distinct())
 
 

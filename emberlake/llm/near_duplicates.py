@@ -3,12 +3,13 @@
 Plain banding needs one run of MinHashes for each table. Here two small collections of
 ``half_keys`` short keys are made, and every pair of one key from each collection names a
 table. So ``2 * half_keys`` short keys give ``half_keys ** 2`` tables. Documents that meet
-in a table are candidates; each link is confirmed on the full shingle sets.
+in a table are candidates unless their 64-bit sketches show that they are far apart; each
+link is confirmed on the full shingle sets.
 
 A group of n similar documents never produces n^2 pairs: in every table the members are
 compared with one of them only, first inside each map task and then across tasks. Further
-passes take other members as hubs, and compare only documents that are still in different
-groups, until a pass finds no new link.
+passes sort each table by sketch and compare neighbours that are still in different groups,
+so a document meets the members most like it, until a pass finds no new link.
 """
 
 from __future__ import annotations
@@ -26,14 +27,29 @@ from emberlake.session import materialize
 
 ROWS_IN_MEMORY = 2_000_000
 BROADCAST_IDS = 200_000
+ROWS_PER_TASK = 20_000
+NEIGHBOURS = 48
+SKETCH_BITS = 64
+
+
+def _minimum_hashes(found, flips, factors):
+    """The least value of every hash function over a shingle set."""
+    least = np.full(len(flips), np.uint32(2**32 - 1))
+    short = found.astype(np.uint32)
+    for at in range(0, len(short), 4096):
+        part = (short[at: at + 4096] ^ flips[:, None]) * factors[:, None]
+        np.minimum(least, part.min(axis=1), out=least)
+    return least
 
 
 def _profiles(words: int, half_keys: int, key_hashes: int):
-    """Set size, set hash and short keys of every text."""
+    """Set size, set hash, sketch and short keys of every text.
+
+    The sketch holds one bit of each of 64 further MinHashes."""
     rng = np.random.default_rng(11)
     count = 2 * half_keys * key_hashes
-    factors = rng.integers(1, 2**63, count, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    flips = rng.integers(0, 2**63, count, dtype=np.uint64)
+    factors = rng.integers(0, 2**31, count + SKETCH_BITS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+    flips = rng.integers(0, 2**32, count + SKETCH_BITS, dtype=np.uint32)
 
     def run(batches):
         for whole in batches:
@@ -41,6 +57,7 @@ def _profiles(words: int, half_keys: int, key_hashes: int):
                 hashes, firsts = word_hashes(batch.column("text"))
                 sizes = np.zeros(len(batch), np.int64)
                 sets = np.zeros(len(batch), np.int64)
+                sketches = np.zeros(len(batch), np.int64)
                 keys = np.zeros((len(batch), 2 * half_keys), np.uint64)
                 for i in range(len(batch)):
                     found = shingle_hashes(hashes[firsts[i]: firsts[i + 1]], words)
@@ -48,114 +65,181 @@ def _profiles(words: int, half_keys: int, key_hashes: int):
                         continue
                     sizes[i] = len(found)
                     sets[i] = mix(np.array([mix(found).sum() + np.uint64(len(found))]))[:1].view(np.int64)[0]
-                    least = np.full(count, np.uint64(2**64 - 1))
-                    for at in range(0, len(found), 4096):
-                        part = (found[at: at + 4096] ^ flips[:, None]) * factors[:, None]
-                        np.minimum(least, part.min(axis=1), out=least)
-                    least = least.reshape(2 * half_keys, key_hashes)
+                    least = _minimum_hashes(found, flips, factors)
+                    bits = (least[count:] * np.uint32(0x9E3779B1)) >> np.uint32(31)
+                    sketches[i] = np.packbits(bits.astype(np.uint8)).view(np.int64)[0]
+                    least = least[:count].reshape(2 * half_keys, key_hashes).astype(np.uint64)
                     key = least[:, 0]
                     for j in range(1, key_hashes):
                         key = mix(key * np.uint64(3) + least[:, j])
                     keys[i] = key
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id"), pa.array(sizes), pa.array(sets), binary_rows(keys)],
-                    ["id", "n_shingles", "set_hash", "half_keys"])
+                    [batch.column("id"), pa.array(sizes), pa.array(sets), pa.array(sketches), binary_rows(keys)],
+                    ["id", "n_shingles", "set_hash", "sketch", "half_keys"])
 
     return run
 
 
-def _linked(hubs, nodes, hub_parts, parts):
-    """Distinct links (smaller, larger) from hubs to nodes of another component."""
-    away = parts != hub_parts
-    ends = np.sort(np.stack([hubs[away], nodes[away]], axis=1), axis=1)
-    return np.unique(ends, axis=0)
+def _most_unlike(percent: int) -> int:
+    """Differing sketch bits of a pair at the threshold: the mean and six deviations."""
+    differ = (1 - percent / 100) / 2
+    return int(np.ceil(SKETCH_BITS * differ + 6 * np.sqrt(SKETCH_BITS * differ * (1 - differ))))
 
 
-def _stars(keys, ranks, nodes, parts):
-    """The lowest-ranked row of each table, and links to it from the table's other rows."""
-    order = np.lexsort((ranks, keys))
-    keys, ranks, nodes, parts = keys[order], ranks[order], nodes[order], parts[order]
+def _stars(rows, unlike: int):
+    """First row of each table, and the distinct links (smaller, larger) to it from the
+    table's other rows, but for those in its component or with a sketch too far from its own.
+
+    ``rows`` are arrays of key, node, part and sketch, sorted by key."""
+    keys, nodes, parts, sketches = rows
     first = np.append(True, keys[1:] != keys[:-1])
-    at = np.maximum.accumulate(np.where(first, np.arange(len(keys)), 0))
-    return (keys[first], ranks[first], nodes[first], parts[first]), _linked(nodes[at], nodes, parts[at], parts)
+    hub = np.maximum.accumulate(np.where(first, np.arange(len(keys)), 0))
+    near = (parts != parts[hub]) & (np.bitwise_count((sketches ^ sketches[hub]).view(np.uint64)) <= unlike)
+    ends = np.sort(np.stack([nodes[hub][near], nodes[near]], axis=1), axis=1)
+    return first, np.unique(ends, axis=0)
+
 
+ROW = "key long, node long, part long, sketch long, hub long"
 
-def _rows(keys, ranks, nodes, parts, hubs) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(ranks), pa.array(nodes), pa.array(parts), hubs],
-                                      ["key", "rank", "node", "part", "hub"])
 
+def _rows(*columns) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], [x.split()[0] for x in ROW.split(", ")])
 
-def _local_stars(expand, seed: int):
-    """Star the rows of a map task; send on only the lowest-ranked node of each table."""
+
+def _table_rows(batches, expand):
+    """Arrays of key, node, part and sketch: each node once for every table it is in."""
+    for whole in batches:
+        for at in range(0, len(whole), 2000):
+            batch = whole.slice(at, 2000)
+            keys, row = expand(batch)
+            yield [keys, *(np.asarray(batch.column(c))[row] for c in ("node", "part", "sketch"))]
+
+
+def _local_stars(expand, unlike: int):
+    """Star the rows of a map task; send on only the smallest node of each table."""
 
     def flush(held):
-        columns, links = _stars(*(np.concatenate(x) for x in zip(*held)))
-        for at in range(0, len(columns[0]), 200_000):
-            some = [x[at: at + 200_000] for x in columns]
+        rows = [np.concatenate(x) for x in zip(*held)]
+        order = np.lexsort((rows[1], rows[0]))
+        rows = [x[order] for x in rows]
+        first, links = _stars(rows, unlike)
+        hubs = [x[first] for x in rows]
+        for at in range(0, len(hubs[0]), 200_000):
+            some = [x[at: at + 200_000] for x in hubs]
             yield _rows(*some, pa.nulls(len(some[0]), pa.int64()))
         if len(links):
             nothing = np.zeros(len(links), np.int64)
-            yield _rows(mix(links[:, 1].view(np.uint64).copy()).view(np.int64), nothing, links[:, 1], nothing, pa.array(links[:, 0]))
+            yield _rows(mix(links[:, 1].view(np.uint64).copy()).view(np.int64), links[:, 1], nothing, nothing, links[:, 0])
 
     def run(batches):
         held, count = [], 0
-        for whole in batches:
-            for at in range(0, len(whole), 2000):
-                batch = whole.slice(at, 2000)
-                keys, row = expand(batch)
-                nodes = np.asarray(batch.column("node"))[row]
-                ranks = nodes if not seed else mix(keys.view(np.uint64) ^ mix(nodes.view(np.uint64) + np.uint64(seed))).view(np.int64)
-                held.append((keys, ranks, nodes, np.asarray(batch.column("part"))[row]))
-                count += len(keys)
-                if count >= ROWS_IN_MEMORY:
-                    yield from flush(held)
-                    held, count = [], 0
+        for rows in _table_rows(batches, expand):
+            held.append(rows)
+            count += len(rows[0])
+            if count >= ROWS_IN_MEMORY:
+                yield from flush(held)
+                held, count = [], 0
         if count:
             yield from flush(held)
 
     return run
 
 
-def _merge_stars(batches):
-    """Over rows sorted by (key, rank): link each node to the first of its table."""
-    last = None
-    for batch in batches:
-        done = np.asarray(batch.column("hub").is_valid())
-        ready = batch.filter(pa.array(done))
-        links = [np.stack([np.asarray(ready.column("hub")), np.asarray(ready.column("node"))], axis=1)]
-        keys, nodes, parts = (np.asarray(batch.column(c))[~done] for c in ("key", "node", "part"))
-        if len(keys):
+def _merge_stars(unlike: int):
+    """Over rows sorted by (key, node): link each node to the first of its table."""
+
+    def run(batches):
+        last = None
+        for batch in batches:
+            done = np.asarray(batch.column("hub").is_valid())
+            ready = batch.filter(pa.array(done))
+            links = [np.stack([np.asarray(ready.column("hub")), np.asarray(ready.column("node"))], axis=1)]
+            rows = [np.asarray(batch.column(c))[~done] for c in ("key", "node", "part", "sketch")]
+            if len(rows[0]):
+                if last is not None:
+                    rows = [np.append(a, b) for a, b in zip(last, rows)]
+                first, found = _stars(rows, unlike)
+                links.append(found)
+                hub = np.flatnonzero(first)[-1]
+                last = [x[hub: hub + 1] for x in rows]
+            links = np.unique(np.concatenate(links), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
+
+    return run
+
+
+def link_by_key(df: DataFrame, expand, tasks: int, unlike: int = SKETCH_BITS) -> DataFrame:
+    """Links ``(a, b)``, a < b, from the smallest node of every table to its other nodes.
+
+    ``df`` has ``node``, ``sketch`` and ``part`` (the component it is known to be in); nodes
+    of one component, or with more than ``unlike`` differing sketch bits, are not linked.
+    ``expand`` turns a batch into table keys and the row of each. A table that holds a third
+    of all rows still sends one row from each map task. At most ``tasks`` tasks run a step.
+    """
+    rows = map_arrow(df.coalesce(tasks), _local_stars(expand, unlike), ROW)
+    dealt = rows.repartition("key").coalesce(tasks).sortWithinPartitions("key", "node")
+    return map_arrow(dealt, _merge_stars(unlike), "a long, b long").distinct().coalesce(tasks)
+
+
+def _by_sketch(expand, seed: int):
+    """Table rows with a place in their table: the sketch, its bits turned by the key."""
+
+    def run(batches):
+        for keys, nodes, parts, sketches in _table_rows(batches, expand):
+            turn = mix(keys.view(np.uint64) + np.uint64(seed)) % np.uint64(63) + np.uint64(1)
+            bits = sketches.view(np.uint64)
+            place = ((bits << turn) | (bits >> (np.uint64(64) - turn))).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (keys, place, nodes, parts, sketches)],
+                                             ["key", "place", "node", "part", "sketch"])
+
+    return run
+
+
+def _neighbours(unlike: int):
+    """Over rows sorted by (key, place): link each node to the one most like it by sketch,
+    among the nearest rows of its table that are in another component."""
+
+    def run(batches):
+        last = None
+        for batch in batches:
+            rows = [np.asarray(batch.column(c)) for c in ("key", "node", "part", "sketch")]
             if last is not None:
-                keys, nodes, parts = (np.append(a, b) for a, b in zip(last, (keys, nodes, parts)))
-            first = np.append(True, keys[1:] != keys[:-1])
-            at = np.maximum.accumulate(np.where(first, np.arange(len(keys)), 0))
-            links.append(_linked(nodes[at], nodes, parts[at], parts))
-            last = keys[-1:], nodes[at[-1:]], parts[at[-1:]]
-        links = np.unique(np.concatenate(links), axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
-
-
-def link_by_key(df: DataFrame, expand, seed: int = 0) -> DataFrame:
-    """Links ``(a, b)``, a < b, from one node of every table to its other nodes.
-
-    ``df`` has ``node`` and ``part`` (the component it is known to be in); nodes of one
-    component are not linked again. ``expand`` turns a batch into table keys and the row
-    of each. The hub of a table is its smallest node, or with a ``seed`` a repeatable
-    random one. A table that holds a third of all rows still sends one row from each map
-    task.
+                rows = [np.append(a, b) for a, b in zip(last, rows)]
+            keys, nodes, parts, sketches = rows
+            best, mates = np.full(len(keys), unlike + 1), nodes.copy()
+            for back in range(1, min(NEIGHBOURS, len(keys) - 1) + 1):
+                apart = np.bitwise_count((sketches[back:] ^ sketches[:-back]).view(np.uint64)).astype(np.int64)
+                apart[(keys[back:] != keys[:-back]) | (parts[back:] == parts[:-back])] = SKETCH_BITS + 1
+                for own, other in ((slice(back, None), slice(None, -back)), (slice(None, -back), slice(back, None))):
+                    better = apart < best[own]
+                    best[own][better] = apart[better]
+                    mates[own][better] = nodes[other][better]
+            near = best <= unlike
+            links = np.unique(np.sort(np.stack([nodes[near], mates[near]], axis=1), axis=1), axis=0)
+            last = [x[-NEIGHBOURS:] for x in rows]
+            yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
+
+    return run
+
+
+def link_neighbours(df: DataFrame, expand, tasks: int, unlike: int, seed: int = 0) -> DataFrame:
+    """Links between nodes with like sketches that share a table but no component yet.
+
+    Takes the same input as :func:`link_by_key`. Ranges of (key, place) are dealt over the
+    tasks, so a table that holds a third of all rows is split. Each ``seed`` gives tables
+    another order.
     """
-    rows = map_arrow(df, _local_stars(expand, seed), "key long, rank long, node long, part long, hub long")
-    dealt = rows.repartition("key").sortWithinPartitions("key", "rank")
-    return map_arrow(dealt, _merge_stars, "a long, b long").distinct()
+    rows = map_arrow(df.coalesce(tasks), _by_sketch(expand, seed), "key long, place long, node long, part long, sketch long")
+    dealt = rows.repartitionByRange("key", "place").coalesce(tasks).sortWithinPartitions("key", "place", "node")
+    return map_arrow(dealt, _neighbours(unlike), "a long, b long").distinct().coalesce(tasks)
 
 
 def _same_set(batch):
     return np.asarray(batch.column("set_hash")), np.arange(len(batch))
 
 
-def _tables(half_keys: int, seed: int = 0):
-    """Tables of every node; a pass with a seed uses half of them, other ones each time."""
-    some = [i for i in range(half_keys) if not seed or i % 2 == seed % 2]
+def _tables(half_keys: int):
+    """Every pair of a short key from each collection."""
 
     def expand(batch):
         if not len(batch):
@@ -163,8 +247,8 @@ def _tables(half_keys: int, seed: int = 0):
         short = np.frombuffer(b"".join(batch.column("half_keys").to_pylist()), np.uint64)
         short = short.reshape(len(batch), 2, half_keys)
         pair = np.arange(half_keys * half_keys, dtype=np.uint64).reshape(half_keys, half_keys)
-        keys = mix(short[:, 0, some, None] * np.uint64(5) + short[:, 1, None, :] + mix(pair[some]))
-        return keys.reshape(-1).view(np.int64), np.repeat(np.arange(len(batch)), len(some) * half_keys)
+        keys = mix(short[:, 0, :, None] * np.uint64(5) + short[:, 1, None, :] + mix(pair))
+        return keys.reshape(-1).view(np.int64), np.repeat(np.arange(len(batch)), half_keys * half_keys)
 
     return expand
 
@@ -196,20 +280,21 @@ def _confirm(percent: int):
     return run
 
 
-def _confirmed(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _confirmed(candidates: DataFrame, sets: DataFrame, percent: int, tasks: int) -> DataFrame:
     """The candidates that are similar enough. Only the sets of their ends are moved, as
     long as the list of candidates is small enough to send to every task."""
-    candidates = materialize(candidates, "near_pairs")
+    candidates = materialize(candidates.coalesce(tasks), "near_pairs")
     small = candidates.count() <= BROADCAST_IDS
 
     def side(end: str, name: str) -> DataFrame:
-        ends = F.broadcast(candidates.select(F.col(end).alias("node")).distinct())
+        ends = F.broadcast(candidates.select(F.col(end).alias("node")))
         needed = sets.join(ends, "node", "left_semi") if small else sets
         return needed.select(F.col("node").alias(end), F.col("shingles").alias(name))
 
     pairs = F.broadcast(candidates) if small else candidates
     both = side("b", "right").join(pairs, "b").join(side("a", "left"), "a")
-    return map_arrow(both.select("a", "b", "left", "right"), _confirm(percent), "a long, b long")
+    both = both.select("a", "b", "left", "right").coalesce(tasks)
+    return materialize(map_arrow(both, _confirm(percent), "a long, b long"), "near_links")
 
 
 def _still_apart(candidates: DataFrame, groups: DataFrame) -> DataFrame:
@@ -234,14 +319,14 @@ def _shingle_sets(documents, id_column, text_column, words, ends, profiles) -> D
     return map_arrow(named.join(ends, "node", "left_semi"), _sets(words), "node long, shingles binary").distinct()
 
 
-def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, half_keys: int = 14,
-                    key_hashes: int = 3, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, half_keys: int = 9,
+                    key_hashes: int = 2, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
     Returns ``(id, n_shingles, component_id, kept)``, one row per input row:
     ``component_id`` is the smallest id reachable over links, and ``kept`` marks the rows
     that carry it. A pair at the threshold meets in no table with probability
-    ``2 * (1 - s^key_hashes)^half_keys`` at most (about 1 in 10,000 for the defaults and
+    ``2 * (1 - s^key_hashes)^half_keys`` at most (about 1 in 5,000 for the defaults and
     s = 0.8); more similar pairs are missed far less often.
 
     Defined cases: null and empty texts have no shingles and link with nothing; texts with
@@ -252,30 +337,32 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, hal
     """
     docs = documents.select(F.col(id_column).cast("long").alias("id"), text_bytes(text_column).alias("text"))
     profiles = map_arrow(docs, _profiles(words, half_keys, key_hashes),
-                         "id long, n_shingles long, set_hash long, half_keys binary")
+                         "id long, n_shingles long, set_hash long, sketch long, half_keys binary")
     profiles = materialize(profiles.withColumn("node", F.coalesce("id", _unnamed())), "near_profiles")
+    tasks = max(documents.sparkSession.sparkContext.defaultParallelism, profiles.count() // ROWS_PER_TASK)
     full = profiles.where("n_shingles > 0")
+    unlike = _most_unlike(percent)
 
     apart = F.col("node").alias("part")
-    copies = materialize(link_by_key(full.select("set_hash", "node", apart), _same_set), "near_copies")
-    heads = full.join(copies, F.col("node") == F.col("b"), "left_anti").select("half_keys", "node")
-    candidates = materialize(link_by_key(heads.select("*", apart), _tables(half_keys)), "near_candidates")
-    ends = candidates.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    if ends.count() <= BROADCAST_IDS:
+    copies = materialize(link_by_key(full.select("set_hash", "sketch", "node", apart), _same_set, tasks), "near_copies")
+    heads = full.join(copies, F.col("node") == F.col("b"), "left_anti").select("half_keys", "sketch", "node", apart)
+    candidates = materialize(link_by_key(heads, _tables(half_keys), tasks, unlike), "near_candidates")
+    ends = candidates.select(F.explode(F.array("a", "b")).alias("node"))
+    if candidates.count() <= BROADCAST_IDS:
         ends = F.broadcast(ends)
-    sets = materialize(_shingle_sets(documents, id_column, text_column, words, ends, profiles), "near_sets")
-    met = materialize(heads.join(ends, "node", "left_semi"), "near_met")
+    sets = materialize(_shingle_sets(documents, id_column, text_column, words, ends, profiles).coalesce(tasks), "near_sets")
+    met = materialize(heads.join(ends, "node", "left_semi").drop("part").coalesce(tasks), "near_met")
 
     nearest = candidates.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-    groups = minimum_links(materialize(_confirmed(nearest, sets, percent), "near_links"))
-    more = materialize(_confirmed(_still_apart(candidates, groups), sets, percent), "near_links")
-    for seed in itertools.count(1):
-        if not more.isEmpty():
-            groups = minimum_links(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
-        elif seed > 1:
+    groups = minimum_links(_confirmed(nearest, sets, percent, tasks))
+    more = _confirmed(_still_apart(candidates, groups), sets, percent, tasks)
+    for seed in itertools.count():
+        if seed and more.isEmpty():
             break
-        parts = met.join(groups, "node", "left").select("half_keys", "node", F.coalesce("component", "node").alias("part"))
-        more = materialize(_confirmed(link_by_key(parts, _tables(half_keys, seed), seed), sets, percent), "near_links")
+        groups = minimum_links(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
+        parts = met.join(groups, "node", "left").select("half_keys", "sketch", "node", F.coalesce("component", "node").alias("part"))
+        parts = materialize(parts.coalesce(tasks), "near_parts")
+        more = _confirmed(link_neighbours(parts, _tables(half_keys), tasks, unlike, seed), sets, percent, tasks)
     groups = minimum_links(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(copies))
     out = profiles.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     component = F.when(F.col("component") < 2**62, F.col("component"))
