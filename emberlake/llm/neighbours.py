@@ -49,25 +49,37 @@ def _cosines(query: np.ndarray, others: np.ndarray) -> np.ndarray:
     return dots / (np.sqrt((others * others).sum(axis=1)) * np.sqrt((query * query).sum()))
 
 
+def _nearest(asked, asked_ids, base, ids, k: int):
+    """For each query its k best rows of ``base``: arrays of query id, row id and cosine."""
+    length = np.sqrt((base * base).sum(axis=1))
+    out = []
+    for at in range(0, len(asked), 256):
+        rough = asked[at: at + 256] @ base.T / length
+        rough[asked_ids[at: at + 256, None] == ids] = -np.inf
+        kth = np.partition(rough, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))]
+        for query, row, vector, least in zip(asked_ids[at: at + 256], rough, asked[at: at + 256], kth):
+            near = np.flatnonzero((row >= least - 1e-9) & (row > -np.inf))
+            score = _cosines(vector, base[near])
+            first = np.lexsort((ids[near], -score))[:k]
+            out.append((np.full(len(first), query), ids[near][first], score[first]))
+    return out
+
+
 def _best(k: int):
+    """Search every bucket of a group; each holds queries and members of one place."""
+
     def run(key, queries: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
-        out = []
+        out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if len(queries) and len(members):
-            base, ids = np.stack(members.vector.to_numpy()), members.vec_id.to_numpy()
-            base = base.astype(float)
-            length = np.sqrt((base * base).sum(axis=1))
-            for at in range(0, len(queries), 256):
-                part = queries.iloc[at: at + 256]
-                asked = np.stack(part.vector.to_numpy()).astype(float)
-                rough = asked @ base.T / length
-                rough[part.vec_id.to_numpy()[:, None] == ids] = -np.inf
-                kth = np.partition(rough, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))]
-                for q, row, vector, least in zip(part.vec_id, rough, asked, kth):
-                    near = np.flatnonzero((row >= least - 1e-9) & (row > -np.inf))
-                    score = _cosines(vector, base[near])
-                    first = np.lexsort((ids[near], -score))[:k]
-                    out.append(pd.DataFrame({"query_id": q, "vec_id": ids[near][first], "score": score[first]}))
-        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype({"query_id": int, "vec_id": int})
+            places = members.groupby("place").indices
+            for place, rows in queries.groupby("place").indices.items():
+                if place in places:
+                    sides = (queries.iloc[rows], members.iloc[places[place]])
+                    (asked, asked_ids), (base, ids) = ((np.stack(x.vector.to_numpy()).astype(float), x.vec_id.to_numpy()) for x in sides)
+                    out += _nearest(asked, asked_ids, base, ids, k)
+        query, found, score = (np.concatenate(x) for x in zip(*out))
+        return pd.DataFrame({"query_id": query, "vec_id": found, "score": score})
+
     return run
 
 
@@ -92,8 +104,9 @@ def nearest_neighbours(vectors: DataFrame, queries: str = "vec_id % 50 = 0", k:
     clean = (vectors.select(F.col(id_column).cast("long").alias("vec_id"), vector.alias("vector")).where("vec_id is not null")
              .where(F.coalesce(finite, F.lit(False))).groupBy("vec_id").agg(F.min("vector").alias("vector")))
     clean = materialize(clean.withColumn("size", F.size("vector")), "neighbour_vectors")
+    groups = max(vectors.sparkSession.sparkContext.defaultParallelism, clean.count() * tables // SPLIT_ROWS)
     order = Window.partitionBy("vector").orderBy("vec_id")
-    members = clean.withColumn("n", F.row_number().over(order)).where(F.col("n") <= k + 1).drop("n")
+    members = clean.withColumn("n", F.row_number().over(order)).where(F.col("n") <= k + 1).drop("n").coalesce(groups)
     asked = clean.where(queries)
 
     def axes(count: int):
@@ -113,22 +126,28 @@ def nearest_neighbours(vectors: DataFrame, queries: str = "vec_id % 50 = 0", k:
     index = members.mapInPandas(axes(1), schema)
     searches = asked.mapInPandas(axes(probes), schema)
     parts = index.groupBy("size", "bucket").agg(F.ceil(F.count("*") / SPLIT_ROWS).cast("int").alias("parts"))
-    found = _search(searches, index, parts, ["size", "bucket"], k)
+    found = _search(searches, index, parts, ["size", "bucket"], k, groups)
     found = materialize(found.distinct(), "neighbour_found")
     enough = found.groupBy("query_id").count().where(F.col("count") >= k)
     few = asked.join(enough, F.col("vec_id") == F.col("query_id"), "left_anti")
-    every = members.groupBy("size").agg(F.ceil(F.count("*") / SPLIT_ROWS).cast("int").alias("parts"))
-    found = found.union(_search(few, members, every, ["size"], k)).distinct()
+    if not few.isEmpty():
+        every = members.groupBy("size").agg(F.ceil(F.count("*") / SPLIT_ROWS).cast("int").alias("parts"))
+        found = found.union(_search(few, members, every, ["size"], k, groups)).distinct()
     ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def _search(queries: DataFrame, members: DataFrame, parts: DataFrame, keys: list[str], k: int) -> DataFrame:
-    """Best members for each query that shares its keys; large buckets are dealt over parts."""
+def _search(queries: DataFrame, members: DataFrame, parts: DataFrame, keys: list[str], k: int, groups: int) -> DataFrame:
+    """Best members for each query that shares its keys.
+
+    Large buckets are dealt over parts, and small ones share a group, as every group costs
+    a fixed time."""
     dealt = members.join(parts, keys).withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts").cast("int"))
     asked = queries.join(parts, keys).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    by = [*keys, "part"]
-    columns = [*by, "vec_id", "vector"]
-    fresh = [F.col(c).alias(c) for c in columns]  # both sides may stem from one table
-    return asked.select(fresh).groupBy(*by).cogroup(dealt.select(columns).groupBy(*by)).applyInPandas(
-        _best(k), "query_id long, vec_id long, score double")
+
+    def grouped(rows: DataFrame):
+        place = F.xxhash64(*keys, "part")
+        columns = F.pmod(place, F.lit(groups)).alias("group"), place.alias("place"), F.col("vec_id").alias("vec_id"), F.col("vector").alias("vector")
+        return rows.select(*columns).groupBy("group")  # new names, as both sides may stem from one table
+
+    return grouped(asked).cogroup(grouped(dealt)).applyInPandas(_best(k), "query_id long, vec_id long, score double")
