@@ -3,7 +3,7 @@
 A worklist unwraps URL escapes, Unicode escapes, base64 and compressed data again and
 again. Each decoded layer is scanned like the text itself. Layers seen before are not
 opened twice, so the work ends, and every find is mapped to the characters of the
-original text that encode it.
+original text that encode it, at every place where its layer occurs.
 """
 
 from __future__ import annotations
@@ -135,22 +135,29 @@ def _layers(text: str, largest: int):
 def secrets_of(text: str, largest: int = LARGEST_LAYER) -> tuple[list, list, int, bool]:
     """Plain finds, finds inside layers, layers opened, and whether one was too large."""
     plain = plain_secrets(text)
-    inside, seen, unread = set(), {text}, False
-    work = [(text, None)]
+    found, uses, unread = {text: set(plain)}, {}, False
+    work = [text]
     while work:
-        layer, places = work.pop()
+        layer = work.pop()
         try:
             for decoded, own in _layers(layer, largest):
-                if not decoded or decoded in seen:
+                if not decoded:
                     continue
-                seen.add(decoded)
-                if places is not None:
-                    own = [(places[a][0], places[b - 1][1]) for a, b in own]
-                inside |= {(own[a][0], kind, own[b - 1][1]) for a, kind, b in plain_secrets(decoded)}
-                work.append((decoded, own))
+                uses.setdefault(decoded, []).append((layer, own))
+                if decoded not in found:
+                    found[decoded] = set(plain_secrets(decoded))
+                    work.append(decoded)
         except OverflowError:
             unread = True
-    return plain, sorted(inside - set(plain)), len(seen) - 1, unread
+    spans = [(layer, x) for layer, own in found.items() for x in own]
+    while spans:
+        layer, (a, kind, b) = spans.pop()
+        for outer, own in uses.get(layer, ()):
+            x = own[a][0], kind, own[b - 1][1]
+            if x not in found[outer]:
+                found[outer].add(x)
+                spans.append((outer, x))
+    return plain, sorted(found[text] - set(plain)), len(found) - 1, unread
 
 
 def redacted(text: str, spans: list[tuple[int, int, str]], mark: str) -> str:
