@@ -8,10 +8,11 @@ original text that encode it, at every place where its layer occurs.
 
 from __future__ import annotations
 
-import base64
-import binascii
+import hashlib
 import re
 import zlib
+from binascii import a2b_base64
+from bisect import bisect_right
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -26,7 +27,14 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _HINTS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _ESCAPE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
+_LINE = re.compile(r"[A-Za-z0-9+/_-]+")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_CODED = re.compile(r"[A-Za-z0-9+/_=%\\-]++(?:\r?\n[ \t]*[A-Za-z0-9+/_=%\\-]++)*+(?:\r?\n[ \t]*)?")
+_PACKED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")
+# No secret is shorter than twelve characters, and none has a character outside ASCII.
+_STRETCH = re.compile(r"[^\0]{12}")
+_ASCII = bytes(i if 32 <= i < 127 or i in b"\t\n\r" else 0 for i in range(256))
+_OVERLAP = 4096
 LARGEST_LAYER = 1 << 25
 
 
@@ -42,26 +50,56 @@ def plain_secrets(text: str) -> list[tuple[int, int, str]]:
     return sorted(found)
 
 
-def _inflate(data: bytes, largest: int) -> bytes | None:
-    """Decompressed gzip or zlib data; None if it is neither. Raises when it is larger."""
-    if not (data[:2] == b"\x1f\x8b" or data[:1] == b"\x78"):
-        return None
-    opened = zlib.decompressobj(47)
-    try:
-        out = opened.decompress(data, largest)
-    except zlib.error:
-        return None
-    if opened.unconsumed_tail:
-        raise OverflowError
-    return out
-
-
 def _readable(data: bytes) -> str | None:
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return None
-    return text if sum(c.isprintable() or c in "\r\n\t" for c in text) >= 0.95 * len(text) else None
+    """One character for each byte, zero for those outside ASCII; None if no secret fits in."""
+    text = data.translate(_ASCII).decode("ascii")
+    return text if _STRETCH.search(text) else None
+
+
+class _Packed:
+    """Compressed data from a place in ``data``, read in blocks.
+
+    ``end`` is where the data end, and ``whole`` tells whether all of it was read."""
+
+    def __init__(self, data: bytes, start: int):
+        self.data, self.start, self.end, self.whole = data, start, len(data), False
+
+    def _pieces(self, largest: int):
+        opened = zlib.decompressobj(47)
+        for at in range(self.start, len(self.data), 1024):
+            rest = self.data[at: at + 1024]
+            while rest and not opened.eof:
+                try:
+                    out = opened.decompress(rest, largest)
+                except zlib.error:
+                    self.end = at
+                    return
+                yield out
+                rest = opened.unconsumed_tail
+            if opened.eof:
+                self.end, self.whole = min(at + 1024, len(self.data)) - len(opened.unused_data), True
+                return
+
+    def blocks(self, largest: int):
+        """Texts of about ``largest`` characters. A block ends before an encoded run that
+        goes on, and the next one repeats some characters before it."""
+        held, new, size, cut_off = "", [], 0, False
+        for piece in self._pieces(largest):
+            new.append(piece)
+            size += len(piece)
+            if size < largest:
+                continue
+            text = held + b"".join(new).translate(_ASCII).decode("ascii")
+            new, size, cut = [], 0, len(text)
+            for m in _CODED.finditer(text):
+                if m.end() == len(text):
+                    cut = m.start()
+            if len(text) - cut > largest:
+                cut, cut_off = len(text), True
+            yield text[:cut]
+            held = text[max(0, cut - _OVERLAP):]
+        yield held + b"".join(new).translate(_ASCII).decode("ascii")
+        self.whole &= not cut_off
 
 
 def _utf8_places(text: str, places: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -111,53 +149,81 @@ def _unicode(run: str, start: int, width: int):
     return text, out
 
 
-def _layers(text: str, largest: int):
-    """Decoded layers of a text: (layer, place of each character, or None for a region, region)."""
-    if "%" in text and (x := _escaped(text, _PERCENT, _percent, 3)):
-        yield x[0], x[1]
-    if "\\u" in text and (x := _escaped(text, _ESCAPE, _unicode, 6)):
-        yield x[0], x[1]
+def _layers(text: str, largest: int, unread: list):
+    """Decoded layers of a text as (layer, place, packed).
+
+    ``place`` maps a start and end in the layer to those in the text, once the next layer
+    was asked for. All of a packed layer has one place. Compressed data that were not read
+    to their end are added to ``unread``."""
+    for mark, pattern, decode, width in (("%", _PERCENT, _percent, 3), ("\\u", _ESCAPE, _unicode, 6)):
+        if mark in text and (x := _escaped(text, pattern, decode, width)):
+            yield x[0], lambda a, b, own=x[1]: (own[a][0], own[b - 1][1]), False
     for m in _BASE64.finditer(text):
-        run = m.group().rstrip("=").replace("-", "+").replace("_", "/")
-        run = run[: len(run) - (len(run) % 4 == 1)]
-        try:
-            data = base64.b64decode(run + "=" * (-len(run) % 4))
-        except (binascii.Error, ValueError):
+        lines = list(_LINE.finditer(text, m.start(), m.end()))
+        run = "".join(x.group() for x in lines).replace("-", "+").replace("_", "/")
+        if len(run) < 16:
             continue
-        if (inner := _inflate(data, largest)) is not None:
-            if (decoded := _readable(inner)) is not None:
-                yield decoded, [(m.start(), m.end())] * len(decoded)
-        elif (decoded := _readable(data)) is not None:
-            spots = [(m.start() + i * 4 // 3, min(m.end(), m.start() + -(-(i + 1) * 4 // 3))) for i in range(len(data))]
-            yield decoded, _utf8_places(decoded, spots)
+        firsts = [0]
+        for x in lines[:-1]:
+            firsts.append(firsts[-1] + x.end() - x.start())
+        starts = [x.start() for x in lines]
+
+        def spot(i, firsts=firsts, starts=starts):
+            line = bisect_right(firsts, i) - 1
+            return starts[line] + i - firsts[line]
+
+        for shift in range(1):
+            part = run[shift: len(run) - ((len(run) - shift) % 4 == 1)]
+            data = a2b_base64(part + "=" * (-len(part) % 4))
+
+            def place(a, b, shift=shift, spot=spot):
+                return spot(shift + a * 4 // 3), spot(shift - (-b * 4 // 3) - 1) + 1
+
+            if (decoded := _readable(data)) is not None:
+                yield decoded, place, False
+            at = 0
+            while found := _PACKED.search(data, at):
+                packed, readable = _Packed(data, found.start()), False
+
+                def region(a, b, packed=packed, place=place, last=spot(len(run) - 1) + 1, end=m.end()):
+                    start, stop = place(packed.start, packed.end)
+                    return start, end if stop == last else stop
+
+                for block in packed.blocks(largest):
+                    if _STRETCH.search(block):
+                        readable = True
+                        yield block, region, True
+                if readable and not packed.whole:
+                    unread.append(packed.start)
+                at = packed.end if packed.whole else found.end()
 
 
 def secrets_of(text: str, largest: int = LARGEST_LAYER) -> tuple[list, list, int, bool]:
-    """Plain finds, finds inside layers, layers opened, and whether one was too large."""
+    """Plain finds, finds inside layers, layers opened, and whether compressed data broke off."""
     plain = plain_secrets(text)
-    found, uses, unread = {text: set(plain)}, {}, False
-    work = [text]
+    found, uses, unread = {None: set(plain)}, {}, []
+    work = [(None, _layers(text, largest, unread))]
     while work:
-        layer = work.pop()
-        try:
-            for decoded, own in _layers(layer, largest):
-                if not decoded:
-                    continue
-                uses.setdefault(decoded, []).append((layer, own))
-                if decoded not in found:
-                    found[decoded] = set(plain_secrets(decoded))
-                    work.append(decoded)
-        except OverflowError:
-            unread = True
+        outer, layers = work[-1]
+        if (entry := next(layers, None)) is None:
+            work.pop()
+            continue
+        decoded, place, packed = entry
+        layer = packed, hashlib.blake2b(decoded.encode("utf-8", "surrogatepass"), digest_size=16).digest()
+        uses.setdefault(layer, []).append((outer, place))
+        if layer not in found:
+            own = plain_secrets(decoded)
+            found[layer] = {(0, kind, 1) for _, kind, _ in own} if packed else set(own)
+            work.append((layer, _layers(decoded, largest, unread)))
     spans = [(layer, x) for layer, own in found.items() for x in own]
     while spans:
         layer, (a, kind, b) = spans.pop()
-        for outer, own in uses.get(layer, ()):
-            x = own[a][0], kind, own[b - 1][1]
-            if x not in found[outer]:
-                found[outer].add(x)
-                spans.append((outer, x))
-    return plain, sorted(found[text] - set(plain)), len(found) - 1, unread
+        for outer, place in uses.get(layer, ()):
+            start, end = (0, 1) if outer and outer[0] else place(a, b)
+            if (start, kind, end) not in found[outer]:
+                found[outer].add((start, kind, end))
+                spans.append((outer, (start, kind, end)))
+    return plain, sorted(found[None] - set(plain)), len(found) - 1, bool(unread)
 
 
 def redacted(text: str, spans: list[tuple[int, int, str]], mark: str) -> str:
@@ -180,10 +246,14 @@ def scan_secrets(documents: DataFrame, text_column: str = "text", mark: str = "[
 
     Fields: ``n_assign``, ``n_access``, ``n_hex`` and ``plain_spans`` for finds in the text
     itself, ``spans`` with those inside encoded layers added (``kind:start:end`` in code
-    points, by start, then kind), ``n_layers``, ``unread_layer`` (a compressed layer was
-    larger than ``largest_layer`` bytes and was not opened) and ``redacted``, the text with
+    points, by start, then kind), ``n_layers`` (layers long enough to hold a
+    secret), ``unread_layer`` (compressed data
+    broke off, or held an encoded run of more than ``largest_layer`` characters, which is read in
+    pieces; what could be read was scanned) and ``redacted``, the text with
     every find replaced by ``mark`` (null when there is none).
 
+    Layers larger than ``largest_layer`` are read in blocks of about that size.
+
     Defined cases: null texts count as empty; all columns of the input stay, and a column
     named like ``into`` is replaced.
     """
