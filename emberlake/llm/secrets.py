@@ -28,7 +28,8 @@ _HINTS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _ESCAPE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
 _LINE = re.compile(r"[A-Za-z0-9+/_-]+")
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]{16,}+|[A-Za-z0-9+/_-]++(?=\r?\n))"
+                     r"(?:\r?\n[ \t]*[A-Za-z0-9+/_-]++)*+={0,2}")
 _CODED = re.compile(r"[A-Za-z0-9+/_=%\\-]++(?:\r?\n[ \t]*[A-Za-z0-9+/_=%\\-]++)*+(?:\r?\n[ \t]*)?")
 _PACKED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")
 # No secret is shorter than twelve characters, and none has a character outside ASCII.
@@ -172,7 +173,8 @@ def _layers(text: str, largest: int, unread: list):
             line = bisect_right(firsts, i) - 1
             return starts[line] + i - firsts[line]
 
-        for shift in range(1):
+        # A path or name before the data shifts them, so they can begin at each of four places.
+        for shift in range(4):
             part = run[shift: len(run) - ((len(run) - shift) % 4 == 1)]
             data = a2b_base64(part + "=" * (-len(part) % 4))
 
