@@ -346,24 +346,31 @@ def forecast_ensemble(panel_df: DataFrame, horizon: int = HORIZON, stack_points:
     Members forecast the ``stack_points`` days before the hold-out one step at a
     time; weights fit those days by least squares; the stacked forecast of the
     hold-out (the last ``horizon`` days) is scored by sMAPE next to each member's.
+
+    A series too short for that gets equal weights and 0 as ``stack_points``. Its errors
+    are null if it has no point before the hold-out.
     """
     ship_library(panel_df.sparkSession)
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         y = _series_frame(pdf)
         uid = pdf["unique_id"].iloc[0]
         n = len(y)
-        if n < horizon + stack_points + 2:
-            return pd.DataFrame([], columns=ENSEMBLE_SCHEMA_COLUMNS)
         train_end = n - horizon
-        start = train_end - stack_points
-        X = np.array([[ts.forecast_kernel(y[:t], m, prm, 1)[0] for m, prm in ENSEMBLE_MEMBERS] for t in range(start, train_end)])
-        target = y[start:train_end]
-        weights, *_ = np.linalg.lstsq(X, target, rcond=None)
+        used = stack_points if n >= horizon + stack_points + 2 else 0
+        if used:
+            start = train_end - stack_points
+            X = np.array([[ts.forecast_kernel(y[:t], m, prm, 1)[0] for m, prm in ENSEMBLE_MEMBERS] for t in range(start, train_end)])
+            weights, *_ = np.linalg.lstsq(X, y[start:train_end], rcond=None)
+        else:
+            weights = np.full(len(ENSEMBLE_MEMBERS), 1 / len(ENSEMBLE_MEMBERS))
+        if train_end < 1:
+            rows = [(uid, m, float(w), None, None, used) for (m, _), w in zip(ENSEMBLE_MEMBERS, weights)]
+            return pd.DataFrame(rows, columns=ENSEMBLE_SCHEMA_COLUMNS).astype({"holdout_smape": float, "stacked_smape": float})
         hold = np.array([ts.forecast_kernel(y[:train_end], m, prm, horizon) for m, prm in ENSEMBLE_MEMBERS])
         stacked = weights @ hold
         actual = y[train_end:]
         st = ts.smape(actual, stacked)
-        rows = [(uid, m, float(w), ts.smape(actual, hold[i]), st, stack_points) for i, ((m, _), w) in enumerate(zip(ENSEMBLE_MEMBERS, weights))]
+        rows = [(uid, m, float(w), ts.smape(actual, hold[i]), st, used) for i, ((m, _), w) in enumerate(zip(ENSEMBLE_MEMBERS, weights))]
         return pd.DataFrame(rows, columns=ENSEMBLE_SCHEMA_COLUMNS)
 
     return panel_df.select("unique_id", "ds", "y").groupBy("unique_id").applyInPandas(run, ENSEMBLE_SCHEMA)
