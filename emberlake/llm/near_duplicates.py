@@ -87,16 +87,18 @@ def _most_unlike(percent: int) -> int:
 
 
 def _stars(rows, unlike: int):
-    """First row of each table, and the distinct links (smaller, larger) to it from the
-    table's other rows, but for those in its component or with a sketch too far from its own.
+    """First row of each table, and the distinct links (smaller, larger, far) to it from the
+    table's other rows, but for those in its component. ``far`` is 1 if the sketches differ
+    too much for a near duplicate.
 
     ``rows`` are arrays of key, node, part and sketch, sorted by key."""
     keys, nodes, parts, sketches = rows
     first = np.append(True, keys[1:] != keys[:-1])
     hub = np.maximum.accumulate(np.where(first, np.arange(len(keys)), 0))
-    near = (parts != parts[hub]) & (np.bitwise_count((sketches ^ sketches[hub]).view(np.uint64)) <= unlike)
-    ends = np.sort(np.stack([nodes[hub][near], nodes[near]], axis=1), axis=1)
-    return first, np.unique(ends, axis=0)
+    other = parts != parts[hub]
+    far = np.bitwise_count((sketches ^ sketches[hub]).view(np.uint64))[other] > unlike
+    ends = np.sort(np.stack([nodes[hub][other], nodes[other]], axis=1), axis=1)
+    return first, np.unique(np.column_stack([ends, far.astype(np.int64)]), axis=0)
 
 
 ROW = "key long, node long, part long, sketch long, hub long"
@@ -129,7 +131,7 @@ def _local_stars(expand, unlike: int):
             yield _rows(*some, pa.nulls(len(some[0]), pa.int64()))
         if len(links):
             nothing = np.zeros(len(links), np.int64)
-            yield _rows(mix(links[:, 1].view(np.uint64).copy()).view(np.int64), links[:, 1], nothing, nothing, links[:, 0])
+            yield _rows(mix(links[:, 1].view(np.uint64).copy()).view(np.int64), links[:, 1], links[:, 2], nothing, links[:, 0])
 
     def run(batches):
         held, count = [], 0
@@ -153,7 +155,7 @@ def _merge_stars(unlike: int):
         for batch in batches:
             done = np.asarray(batch.column("hub").is_valid())
             ready = batch.filter(pa.array(done))
-            links = [np.stack([np.asarray(ready.column("hub")), np.asarray(ready.column("node"))], axis=1)]
+            links = [np.stack([np.asarray(ready.column(c)) for c in ("hub", "node", "part")], axis=1)]
             rows = [np.asarray(batch.column(c))[~done] for c in ("key", "node", "part", "sketch")]
             if len(rows[0]):
                 if last is not None:
@@ -163,22 +165,22 @@ def _merge_stars(unlike: int):
                 hub = np.flatnonzero(first)[-1]
                 last = [x[hub: hub + 1] for x in rows]
             links = np.unique(np.concatenate(links), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array(links[:, i]) for i in range(3)], ["a", "b", "far"])
 
     return run
 
 
 def link_by_key(df: DataFrame, expand, tasks: int, unlike: int = SKETCH_BITS) -> DataFrame:
-    """Links ``(a, b)``, a < b, from the smallest node of every table to its other nodes.
+    """Links ``(a, b, far)``, a < b, from the smallest node of every table to its other nodes.
 
     ``df`` has ``node``, ``sketch`` and ``part`` (the component it is known to be in); nodes
-    of one component, or with more than ``unlike`` differing sketch bits, are not linked.
+    of one component are not linked, and ``far`` is 1 for more than ``unlike`` differing bits.
     ``expand`` turns a batch into table keys and the row of each. A table that holds a third
     of all rows still sends one row from each map task. At most ``tasks`` tasks run a step.
     """
     rows = map_arrow(df.coalesce(tasks), _local_stars(expand, unlike), ROW)
     dealt = rows.repartition("key").coalesce(tasks).sortWithinPartitions("key", "node")
-    return map_arrow(dealt, _merge_stars(unlike), "a long, b long").distinct().coalesce(tasks)
+    return map_arrow(dealt, _merge_stars(unlike), "a long, b long, far long").distinct().coalesce(tasks)
 
 
 def _by_sketch(expand, seed: int):
@@ -297,6 +299,12 @@ def _confirmed(candidates: DataFrame, sets: DataFrame, percent: int, tasks: int)
     return materialize(map_arrow(both, _confirm(percent), "a long, b long"), "near_links")
 
 
+def _ends(links: DataFrame) -> DataFrame:
+    """Every node of some links, to be sent to all tasks if there are few."""
+    ends = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    return F.broadcast(ends) if links.count() <= BROADCAST_IDS else ends
+
+
 def _still_apart(candidates: DataFrame, groups: DataFrame) -> DataFrame:
     """Candidates whose ends are in different components so far."""
     own, other = (groups.select(F.col("node").alias(x), F.col("component").alias(f"in_{x}")) for x in "ab")
@@ -310,7 +318,7 @@ def _unnamed():
 
 
 def _shingle_sets(documents, id_column, text_column, words, ends, profiles) -> DataFrame:
-    """Full shingle sets of the documents that met another in some table."""
+    """Full shingle sets of the documents in ``ends``."""
     texts = documents.select(F.col(id_column).cast("long").alias("node"), text_bytes(text_column).alias("text"))
     named = texts.where("node is not null")
     if not profiles.where("id is null").isEmpty():
@@ -344,15 +352,18 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, hal
     unlike = _most_unlike(percent)
 
     apart = F.col("node").alias("part")
-    copies = materialize(link_by_key(full.select("set_hash", "sketch", "node", apart), _same_set, tasks), "near_copies")
+    copies = materialize(link_by_key(full.select("set_hash", "sketch", "node", apart), _same_set, tasks).select("a", "b"), "near_copies")
     heads = full.join(copies, F.col("node") == F.col("b"), "left_anti").select("half_keys", "sketch", "node", apart)
-    candidates = materialize(link_by_key(heads, _tables(half_keys), tasks, unlike), "near_candidates")
-    ends = candidates.select(F.explode(F.array("a", "b")).alias("node"))
-    if candidates.count() <= BROADCAST_IDS:
-        ends = F.broadcast(ends)
-    sets = materialize(_shingle_sets(documents, id_column, text_column, words, ends, profiles).coalesce(tasks), "near_sets")
-    met = materialize(heads.join(ends, "node", "left_semi").drop("part").coalesce(tasks), "near_met")
+    shared = materialize(link_by_key(heads, _tables(half_keys), tasks, unlike), "near_shared")
+    candidates = shared.where("far = 0").select("a", "b")
+    # A document unlike the first of its tables can still be near another one there.
+    met = materialize(heads.join(_ends(shared), "node", "left_semi").drop("part").coalesce(tasks), "near_met")
+
+    def sets_of(ends: DataFrame) -> DataFrame:
+        found = _shingle_sets(documents, id_column, text_column, words, ends, profiles)
+        return materialize(found.coalesce(tasks), "near_sets")
 
+    sets = sets_of(_ends(candidates))
     nearest = candidates.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
     groups = minimum_links(_confirmed(nearest, sets, percent, tasks))
     more = _confirmed(_still_apart(candidates, groups), sets, percent, tasks)
@@ -362,7 +373,11 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, hal
         groups = minimum_links(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
         parts = met.join(groups, "node", "left").select("half_keys", "sketch", "node", F.coalesce("component", "node").alias("part"))
         parts = materialize(parts.coalesce(tasks), "near_parts")
-        more = _confirmed(link_neighbours(parts, _tables(half_keys), tasks, unlike, seed), sets, percent, tasks)
+        pairs = materialize(link_neighbours(parts, _tables(half_keys), tasks, unlike, seed), "near_neighbours")
+        new = materialize(_ends(pairs).join(sets, "node", "left_anti").coalesce(tasks), "near_new")
+        if count := new.count():
+            sets = sets.union(sets_of(F.broadcast(new) if count <= BROADCAST_IDS else new))
+        more = _confirmed(pairs, sets, percent, tasks)
     groups = minimum_links(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(copies))
     out = profiles.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     component = F.when(F.col("component") < 2**62, F.col("component"))
