@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlake.llm import (
-    decontaminate, identifiers, mixing, near_duplicates, neighbours, quality, secrets, suffix_model, token_counts, web_archives,
+    decontaminate, fill_middle, identifiers, mixing, near_duplicates, neighbours, quality, secrets, suffix_model, token_counts, web_archives,
 )
 from emberlake.sources.tables import read_table
 
@@ -64,3 +64,11 @@ def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
 def archive_web_pages(spark: SparkSession, root: str) -> DataFrame:
     """Write all pages to compressed web archives and read their records back."""
     return web_archives.archive_pages(spark, read_table(spark, root, "pages")).drop("url")
+
+
+def cut_fill_in_middle(spark: SparkSession, root: str) -> DataFrame:
+    """Fill-in-the-middle examples of all documents: digests of each example and of the text
+    rebuilt from it."""
+    made = fill_middle.fill_in_middle(read_table(spark, root, "documents"))
+    return made.select("doc_id", "n", "form", F.col("prefix_units").alias("prefix_chars"), F.col("middle_units").alias("middle_chars"),
+                       F.sha2("text", 256).alias("output_sha256"), F.sha2(fill_middle.restored("text", "form"), 256).alias("restored_sha256"))
