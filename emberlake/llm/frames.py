@@ -53,7 +53,7 @@ def binary_rows(values: np.ndarray) -> pa.Array:
         pa.binary(width), len(values), [None, pa.py_buffer(values.tobytes())]).cast(pa.binary())
 
 
-def _roots(u: np.ndarray, v: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def roots(u: np.ndarray, v: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Every node of the links but the smallest of its component, and that smallest node."""
     nodes, ends = np.unique(np.concatenate([u, v]), return_inverse=True)
     a, b = ends[: len(u)], ends[len(u):]
@@ -81,12 +81,12 @@ def _forest(batches):
         count += len(batch)
         if count >= LINKS_IN_MEMORY:
             last = held[-1][0][-1]
-            u, v = _roots(*(np.concatenate(x) for x in zip(*held)))
+            u, v = roots(*(np.concatenate(x) for x in zip(*held)))
             carried = u == last
             yield pa.RecordBatch.from_arrays([pa.array(u[~carried]), pa.array(v[~carried])], ["u", "v"])
             held, count = [(u[carried], v[carried])], 0
     if held:
-        u, v = _roots(*(np.concatenate(x) for x in zip(*held)))
+        u, v = roots(*(np.concatenate(x) for x in zip(*held)))
         yield pa.RecordBatch.from_arrays([pa.array(u), pa.array(v)], ["u", "v"])
 
 

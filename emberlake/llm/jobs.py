@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlake.llm import (
-    decontaminate, fill_middle, identifiers, mixing, near_duplicates, neighbours, quality, secrets, suffix_model, token_counts, web_archives,
+    decontaminate, fill_middle, fingerprints, identifiers, mixing, near_duplicates, neighbours, quality, secrets, suffix_model, token_counts, web_archives,
 )
 from emberlake.sources.tables import read_table
 
@@ -72,3 +72,9 @@ def cut_fill_in_middle(spark: SparkSession, root: str) -> DataFrame:
     made = fill_middle.fill_in_middle(read_table(spark, root, "documents"))
     return made.select("doc_id", "n", "form", F.col("prefix_units").alias("prefix_chars"), F.col("middle_units").alias("middle_chars"),
                        F.sha2("text", 256).alias("output_sha256"), F.sha2(fill_middle.restored("text", "form"), 256).alias("restored_sha256"))
+
+
+def group_similar_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose 64-bit fingerprints of four-word runs nearly agree."""
+    found = fingerprints.near_texts(read_table(spark, root, "documents"))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
