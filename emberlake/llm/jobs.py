@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlake.llm import (
-    decontaminate, fill_middle, fingerprints, identifiers, mixing, near_duplicates, neighbours, quality, secrets, suffix_model, token_counts, web_archives,
+    decontaminate, fill_middle, fingerprints, identifiers, mixing, near_duplicates, neighbours, quality, secrets, suffix_model,
+    token_counts, web_archives,
 )
 from emberlake.sources.tables import read_table
 
