@@ -6,10 +6,13 @@ table. So ``2 * half_keys`` short keys give ``half_keys ** 2`` tables. Documents
 in a table are candidates unless their 64-bit sketches show that they are far apart; each
 link is confirmed on the full shingle sets.
 
-A group of n similar documents never produces n^2 pairs: in every table the members are
-compared with one of them only, first inside each map task and then across tasks. Further
-passes sort each table by sketch and compare neighbours that are still in different groups,
-so a document meets the members most like it, until a pass finds no new link.
+A group of n similar documents never produces n^2 pairs. In every table the members are
+first compared with one of them only, inside each map task and then across tasks. Further
+passes sort each table by sketch and compare neighbours that are still in different groups.
+That joins most of a large group. What is left are tables whose members are in different
+groups: there every member outside the largest group is compared with all others by a wide
+sketch, and its likeliest partners are confirmed, more of them in each round, until no
+likely pair of different groups is left unconfirmed.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ import itertools
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberlake.llm.frames import binary_rows, map_arrow, minimum_links, slices, text_bytes
@@ -30,6 +33,10 @@ BROADCAST_IDS = 200_000
 ROWS_PER_TASK = 20_000
 NEIGHBOURS = 48
 SKETCH_BITS = 64
+WIDE_BITS = 1024
+SMALL_TABLE = 64
+BLOCK_ROWS = 16_384
+FEW_LINKS = 1000
 
 
 def _minimum_hashes(found, flips, factors):
@@ -80,10 +87,10 @@ def _profiles(words: int, half_keys: int, key_hashes: int):
     return run
 
 
-def _most_unlike(percent: int) -> int:
-    """Differing sketch bits of a pair at the threshold: the mean and six deviations."""
+def _most_unlike(percent: int, bits: int = SKETCH_BITS, deviations: int = 6) -> int:
+    """Differing sketch bits of a pair at the threshold: the mean and some deviations."""
     differ = (1 - percent / 100) / 2
-    return int(np.ceil(SKETCH_BITS * differ + 6 * np.sqrt(SKETCH_BITS * differ * (1 - differ))))
+    return int(np.ceil(bits * differ + deviations * np.sqrt(bits * differ * (1 - differ))))
 
 
 def _stars(rows, unlike: int):
@@ -217,15 +224,15 @@ def _neighbours(unlike: int):
                     best[own][better] = apart[better]
                     mates[own][better] = nodes[other][better]
             near = best <= unlike
-            links = np.unique(np.sort(np.stack([nodes[near], mates[near]], axis=1), axis=1), axis=0)
             last = [x[-NEIGHBOURS:] for x in rows]
-            yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array(x[near]) for x in (nodes, mates, best)], ["node", "mate", "apart"])
 
     return run
 
 
 def link_neighbours(df: DataFrame, expand, tasks: int, unlike: int, seed: int = 0) -> DataFrame:
-    """Links between nodes with like sketches that share a table but no component yet.
+    """One pair ``(a, b)`` for each node: it and the node most like it by sketch that shares a
+    table with it but no component yet.
 
     Takes the same input as :func:`link_by_key`. Ranges of (key, place) are dealt over the
     tasks, so a table that holds a third of all rows is split. Each ``seed`` gives tables
@@ -233,7 +240,139 @@ def link_neighbours(df: DataFrame, expand, tasks: int, unlike: int, seed: int =
     """
     rows = map_arrow(df.coalesce(tasks), _by_sketch(expand, seed), "key long, place long, node long, part long, sketch long")
     dealt = rows.repartitionByRange("key", "place").coalesce(tasks).sortWithinPartitions("key", "place", "node")
-    return map_arrow(dealt, _neighbours(unlike), "a long, b long").distinct().coalesce(tasks)
+    found = map_arrow(dealt, _neighbours(unlike), "node long, mate long, apart long")
+    best = found.groupBy("node").agg(F.min(F.struct("apart", "mate")).alias("best"))
+    return best.select(F.least("node", "best.mate").alias("a"), F.greatest("node", "best.mate").alias("b")).distinct().coalesce(tasks)
+
+
+def _wide_sketches():
+    """One bit of each of 1,024 MinHashes, enough to tell pairs near the threshold apart."""
+    rng = np.random.default_rng(12)
+    factors = rng.integers(0, 2**31, WIDE_BITS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+    flips = rng.integers(0, 2**32, WIDE_BITS, dtype=np.uint32)
+
+    def run(batches):
+        for batch in batches:
+            bits = np.zeros((len(batch), WIDE_BITS), bool)
+            for i, found in enumerate(batch.column("shingles")):
+                least = _minimum_hashes(np.frombuffer(found.as_buffer(), np.uint64), flips, factors)
+                bits[i] = (least * np.uint32(0x9E3779B1)) >> np.uint32(31)
+            yield pa.RecordBatch.from_arrays([batch.column("node"), binary_rows(np.packbits(bits, axis=1))], ["node", "wide"])
+
+    return run
+
+
+def _key_rows(expand):
+    """Every table row of the nodes, with the component that each is in."""
+
+    def run(batches):
+        for whole in batches:
+            for at in range(0, len(whole), 2000):
+                batch = whole.slice(at, 2000)
+                keys, row = expand(batch)
+                yield pa.RecordBatch.from_arrays([pa.array(keys), *(batch.column(c).take(pa.array(row)) for c in ("node", "part"))],
+                                                 ["key", "node", "part"])
+
+    return run
+
+
+def open_tables(parts: DataFrame, expand) -> DataFrame:
+    """Rows ``(key, piece, node, part)`` of the tables whose nodes are in several components.
+
+    A table is cut into pieces of bounded size that together hold every pair of nodes in
+    different components. The largest component is dealt over the pieces and the other rows
+    go to all; only if those are many as well does every pair of blocks get a piece."""
+    rows = map_arrow(parts, _key_rows(expand), "key long, node long, part long")
+    sizes = rows.groupBy("key", "part").count()
+    tables = sizes.groupBy("key").agg(F.max(F.struct("count", "part")).alias("top"), F.sum("count").alias("rows")).where("rows > top.count")
+    place = F.xxhash64("node")
+    main = F.ceil(F.col("top.count") / BLOCK_ROWS)
+    blocks = F.ceil(F.col("rows") / BLOCK_ROWS)
+    own = F.pmod(place, blocks)
+    pairs = F.transform(F.sequence(F.lit(0), blocks - 1), lambda j: F.least(own, j) * blocks + F.greatest(own, j))
+    pieces = (F.when(F.col("rows") - F.col("top.count") > BLOCK_ROWS, pairs)
+              .when(F.col("part") == F.col("top.part"), F.array(F.pmod(place, main)))
+              .otherwise(F.sequence(F.lit(0).cast("long"), main - 1)))
+    return rows.join(tables, "key").select("key", F.explode(pieces).alias("piece"), "node", "part")
+
+
+def _unlike_bits(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(a ^ b).sum(axis=-1, dtype=np.int64)
+
+
+def _small_tables(first, nodes, parts, wide, unlike: int):
+    """All likely pairs inside tables of a few rows; ``first`` is where a row's table starts."""
+    place = np.arange(len(nodes)) - first
+    for back in range(1, int(place.max(initial=0)) + 1):
+        at = np.flatnonzero(place >= back)
+        at = at[parts[at] != parts[at - back]]
+        apart = _unlike_bits(wide[at], wide[at - back])
+        near = apart <= unlike
+        yield nodes[at][near], nodes[at - back][near], apart[near]
+
+
+def _large_table(nodes, parts, wide, unlike: int, most: int):
+    """The ``most`` likeliest partners of every row outside the largest component."""
+    _, which, sizes = np.unique(parts, return_inverse=True, return_counts=True)
+    order = np.lexsort((which, sizes[which]))
+    nodes, parts, wide = nodes[order], parts[order], wide[order]
+    outside = len(nodes) - sizes.max()
+    for at in range(0, outside, 16):
+        some = slice(at, min(at + 16, outside))
+        apart = _unlike_bits(wide[some, None], wide[None, at:])
+        apart[parts[some, None] == parts[None, at:]] = WIDE_BITS + 1
+        for node, row in zip(nodes[some], apart):
+            near = np.flatnonzero(row <= unlike)
+            if len(near) > most:
+                near = near[np.argsort(row[near], kind="stable")[:most]]
+            yield np.full(len(near), node), nodes[at + near], row[near]
+
+
+def _likely_pairs(unlike: int, most: int):
+    """Over rows sorted by (key, piece): pairs of different components with like sketches."""
+
+    def compare(keys, pieces, nodes, parts, wide):
+        start = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (pieces[1:] != pieces[:-1])))
+        sizes = np.diff(np.append(start, len(keys)))
+        small = np.repeat(sizes <= SMALL_TABLE, sizes)
+        first = np.repeat(np.cumsum(np.where(sizes <= SMALL_TABLE, sizes, 0)) - sizes, sizes)[small]
+        yield from _small_tables(first, nodes[small], parts[small], wide[small], unlike)
+        for at, size in zip(start[sizes > SMALL_TABLE], sizes[sizes > SMALL_TABLE]):
+            yield from _large_table(*(x[at: at + size] for x in (nodes, parts, wide)), unlike, most)
+
+    def answer(rows) -> pa.RecordBatch:
+        found = [np.concatenate(x) for x in zip([np.zeros(0, np.int64)] * 3, *compare(*rows))]
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["node", "mate", "apart"])
+
+    def run(batches):
+        held = None
+        for batch in batches:
+            rows = [np.asarray(batch.column(c)) for c in ("key", "piece", "node", "part")]
+            rows.append(np.frombuffer(b"".join(batch.column("wide").to_pylist()), np.uint64).reshape(len(batch), -1))
+            if not len(batch):
+                continue
+            if held is not None:
+                rows = [np.concatenate(x) for x in zip(held, rows)]
+            last = np.flatnonzero((rows[0] != rows[0][-1]) | (rows[1] != rows[1][-1]))
+            cut = last[-1] + 1 if len(last) else 0
+            held = [x[cut:] for x in rows]
+            if cut:
+                yield answer([x[:cut] for x in rows])
+        if held is not None:
+            yield answer(held)
+
+    return run
+
+
+def likely_pairs(opened: DataFrame, wide: DataFrame, unlike: int, most: int) -> DataFrame:
+    """Pairs ``(a, b, place)`` of different components in a shared table, with at most
+    ``unlike`` differing bits: the ``most`` likeliest of each node have a ``place`` up to
+    ``most``. A higher place shows that there are more."""
+    dealt = opened.join(wide, "node").repartition("key", "piece").sortWithinPartitions("key", "piece", "node")
+    found = map_arrow(dealt, _likely_pairs(unlike, most + 1), "node long, mate long, apart long").distinct()
+    place = F.row_number().over(Window.partitionBy("node").orderBy("apart", "mate"))
+    found = found.withColumn("place", place).where(F.col("place") <= most + 1)
+    return found.groupBy(F.least("node", "mate").alias("a"), F.greatest("node", "mate").alias("b")).agg(F.min("place").alias("place"))
 
 
 def _same_set(batch):
@@ -327,6 +466,33 @@ def _shingle_sets(documents, id_column, text_column, words, ends, profiles) -> D
     return map_arrow(named.join(ends, "node", "left_semi"), _sets(words), "node long, shingles binary").distinct()
 
 
+def _join_open_tables(met, groups, sets, sets_of, half_keys: int, percent: int, tasks: int) -> DataFrame:
+    """Components after every likely pair of a shared table has been confirmed or rejected."""
+    tested, wide, opened, most = None, None, None, 4
+    while True:
+        if opened is None:
+            parts = met.join(groups, "node", "left").select("half_keys", "node", F.coalesce("component", "node").alias("part"))
+            opened = materialize(open_tables(parts.coalesce(tasks), _tables(half_keys)), "near_open")
+        if wide is None:
+            new = materialize(opened.select("node").distinct().join(sets, "node", "left_anti").coalesce(tasks), "near_new")
+            sets = sets.union(sets_of(new))
+            wide = map_arrow(sets.join(opened.select("node").distinct(), "node", "left_semi"), _wide_sketches(), "node long, wide binary")
+            wide = materialize(wide.coalesce(tasks), "near_wide")
+        pairs = materialize(likely_pairs(opened, wide, _most_unlike(percent, WIDE_BITS, 5), most), "near_likely")
+        fresh = pairs.where(F.col("place") <= most).select("a", "b")
+        if tested is not None:
+            fresh = fresh.join(tested, ["a", "b"], "left_anti")
+        fresh = materialize(fresh.coalesce(tasks), "near_tested")
+        tested = fresh if tested is None else tested.union(fresh)
+        links = _confirmed(fresh, sets, percent, tasks)
+        if not links.isEmpty():
+            groups = minimum_links(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
+            opened = None
+        if pairs.where(F.col("place") > most).isEmpty():
+            return groups
+        most *= 8
+
+
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, half_keys: int = 9,
                     key_hashes: int = 2, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
@@ -364,13 +530,17 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, hal
         return materialize(found.coalesce(tasks), "near_sets")
 
     sets = sets_of(_ends(candidates))
+    def merged(more: DataFrame) -> DataFrame:
+        return minimum_links(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
+
     nearest = candidates.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
     groups = minimum_links(_confirmed(nearest, sets, percent, tasks))
     more = _confirmed(_still_apart(candidates, groups), sets, percent, tasks)
+    found = groups.count() + more.count()
+    groups = merged(more)
     for seed in itertools.count():
-        if seed and more.isEmpty():
+        if found < FEW_LINKS:
             break
-        groups = minimum_links(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
         parts = met.join(groups, "node", "left").select("half_keys", "sketch", "node", F.coalesce("component", "node").alias("part"))
         parts = materialize(parts.coalesce(tasks), "near_parts")
         pairs = materialize(link_neighbours(parts, _tables(half_keys), tasks, unlike, seed), "near_neighbours")
@@ -378,6 +548,9 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, hal
         if count := new.count():
             sets = sets.union(sets_of(F.broadcast(new) if count <= BROADCAST_IDS else new))
         more = _confirmed(pairs, sets, percent, tasks)
+        found = more.count()
+        groups = merged(more)
+    groups = _join_open_tables(met, groups, sets, sets_of, half_keys, percent, tasks)
     groups = minimum_links(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(copies))
     out = profiles.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     component = F.when(F.col("component") < 2**62, F.col("component"))
