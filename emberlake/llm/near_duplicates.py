@@ -11,8 +11,7 @@ first compared with one of them only, inside each map task and then across tasks
 passes sort each table by sketch and compare neighbours that are still in different groups.
 That joins most of a large group. What is left are tables whose members are in different
 groups: there every member outside the largest group is compared with all others by a wide
-sketch, and its likeliest partners are confirmed, more of them in each round, until no
-likely pair of different groups is left unconfirmed.
+sketch, and every likely pair is confirmed or rejected.
 """
 
 from __future__ import annotations
@@ -33,10 +32,11 @@ BROADCAST_IDS = 200_000
 ROWS_PER_TASK = 20_000
 NEIGHBOURS = 48
 SKETCH_BITS = 64
-WIDE_BITS = 1024
+WIDE_BITS = 2048
 SMALL_TABLE = 64
 BLOCK_ROWS = 16_384
 FEW_LINKS = 1000
+LIKELIEST = 4
 
 
 def _minimum_hashes(found, flips, factors):
@@ -245,44 +245,48 @@ def link_neighbours(df: DataFrame, expand, tasks: int, unlike: int, seed: int =
     return best.select(F.least("node", "best.mate").alias("a"), F.greatest("node", "best.mate").alias("b")).distinct().coalesce(tasks)
 
 
-def _wide_sketches():
-    """One bit of each of 1,024 MinHashes, enough to tell pairs near the threshold apart."""
+def _wide_profiles():
+    """Set size, short keys and a sketch of 2,048 MinHash bits, enough to tell pairs near the
+    threshold apart, as one row of numbers."""
     rng = np.random.default_rng(12)
     factors = rng.integers(0, 2**31, WIDE_BITS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
     flips = rng.integers(0, 2**32, WIDE_BITS, dtype=np.uint32)
 
     def run(batches):
         for batch in batches:
-            bits = np.zeros((len(batch), WIDE_BITS), bool)
-            for i, found in enumerate(batch.column("shingles")):
-                least = _minimum_hashes(np.frombuffer(found.as_buffer(), np.uint64), flips, factors)
-                bits[i] = (least * np.uint32(0x9E3779B1)) >> np.uint32(31)
-            yield pa.RecordBatch.from_arrays([batch.column("node"), binary_rows(np.packbits(bits, axis=1))], ["node", "wide"])
+            out = []
+            for found, keys in zip(batch.column("shingles"), batch.column("half_keys")):
+                found = np.frombuffer(found.as_buffer(), np.uint64)
+                bits = (_minimum_hashes(found, flips, factors) * np.uint32(0x9E3779B1)) >> np.uint32(31)
+                out.append(np.uint64(len(found)).tobytes() + keys.as_py() + np.packbits(bits.astype(np.uint8)).tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(out, pa.binary())], ["node", "profile"])
 
     return run
 
 
 def _key_rows(expand):
-    """Every table row of the nodes, with the component that each is in."""
+    """Every table row of the nodes, with the table's number and the component of the node."""
 
     def run(batches):
         for whole in batches:
             for at in range(0, len(whole), 2000):
                 batch = whole.slice(at, 2000)
                 keys, row = expand(batch)
-                yield pa.RecordBatch.from_arrays([pa.array(keys), *(batch.column(c).take(pa.array(row)) for c in ("node", "part"))],
-                                                 ["key", "node", "part"])
+                number = np.arange(len(row)) - np.searchsorted(row, row)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys), pa.array(number), *(batch.column(c).take(pa.array(row)) for c in ("node", "part"))],
+                    ["key", "number", "node", "part"])
 
     return run
 
 
 def open_tables(parts: DataFrame, expand) -> DataFrame:
-    """Rows ``(key, piece, node, part)`` of the tables whose nodes are in several components.
+    """Rows ``(key, piece, number, node, part)`` of the tables whose nodes are in several components.
 
     A table is cut into pieces of bounded size that together hold every pair of nodes in
     different components. The largest component is dealt over the pieces and the other rows
     go to all; only if those are many as well does every pair of blocks get a piece."""
-    rows = map_arrow(parts, _key_rows(expand), "key long, node long, part long")
+    rows = map_arrow(parts, _key_rows(expand), "key long, number long, node long, part long")
     sizes = rows.groupBy("key", "part").count()
     tables = sizes.groupBy("key").agg(F.max(F.struct("count", "part")).alias("top"), F.sum("count").alias("rows")).where("rows > top.count")
     place = F.xxhash64("node")
@@ -293,86 +297,112 @@ def open_tables(parts: DataFrame, expand) -> DataFrame:
     pieces = (F.when(F.col("rows") - F.col("top.count") > BLOCK_ROWS, pairs)
               .when(F.col("part") == F.col("top.part"), F.array(F.pmod(place, main)))
               .otherwise(F.sequence(F.lit(0).cast("long"), main - 1)))
-    return rows.join(tables, "key").select("key", F.explode(pieces).alias("piece"), "node", "part")
+    return rows.join(tables, "key").select("key", F.explode(pieces).alias("piece"), "number", "node", "part")
+
 
+def _apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    words = WIDE_BITS // 64
+    return np.bitwise_count(a[..., -words:] ^ b[..., -words:]).sum(axis=-1, dtype=np.int64)
 
-def _unlike_bits(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.bitwise_count(a ^ b).sum(axis=-1, dtype=np.int64)
 
+def _counts_here(a: np.ndarray, b: np.ndarray, number: np.ndarray, percent: int) -> np.ndarray:
+    """Whether the sizes of two sets allow the similarity, and their first common table is
+    this one, so that a pair is listed once however many tables it shares."""
+    half = (a.shape[1] - 1 - WIDE_BITS // 64) // 2
+    same = a[:, 1: 1 + 2 * half] == b[:, 1: 1 + 2 * half]
+    first = same[:, :half].argmax(axis=1) * half + same[:, half:].argmax(axis=1)
+    least, most = np.minimum(a[:, 0], b[:, 0]), np.maximum(a[:, 0], b[:, 0])
+    return (first == number) & (100 * least >= percent * most)
 
-def _small_tables(first, nodes, parts, wide, unlike: int):
+
+def _small_tables(first, numbers, nodes, parts, profiles, percent: int):
     """All likely pairs inside tables of a few rows; ``first`` is where a row's table starts."""
+    unlike = _most_unlike(percent, WIDE_BITS, 4)
     place = np.arange(len(nodes)) - first
     for back in range(1, int(place.max(initial=0)) + 1):
         at = np.flatnonzero(place >= back)
         at = at[parts[at] != parts[at - back]]
-        apart = _unlike_bits(wide[at], wide[at - back])
+        at = at[_counts_here(profiles[at], profiles[at - back], numbers[at], percent)]
+        apart = _apart(profiles[at], profiles[at - back])
         near = apart <= unlike
         yield nodes[at][near], nodes[at - back][near], apart[near]
 
 
-def _large_table(nodes, parts, wide, unlike: int, most: int):
-    """The ``most`` likeliest partners of every row outside the largest component."""
+def _large_table(numbers, nodes, parts, profiles, percent: int, most: int | None):
+    """The likely partners of every row outside the largest component, or the first ``most``."""
+    unlike = _most_unlike(percent, WIDE_BITS, 4)
     _, which, sizes = np.unique(parts, return_inverse=True, return_counts=True)
     order = np.lexsort((which, sizes[which]))
-    nodes, parts, wide = nodes[order], parts[order], wide[order]
+    nodes, parts, profiles = nodes[order], parts[order], profiles[order]
     outside = len(nodes) - sizes.max()
     for at in range(0, outside, 16):
         some = slice(at, min(at + 16, outside))
-        apart = _unlike_bits(wide[some, None], wide[None, at:])
+        apart = _apart(profiles[some, None], profiles[None, at:])
         apart[parts[some, None] == parts[None, at:]] = WIDE_BITS + 1
-        for node, row in zip(nodes[some], apart):
+        for i, row in enumerate(apart, at):
             near = np.flatnonzero(row <= unlike)
-            if len(near) > most:
+            near = near[_counts_here(profiles[i: i + 1], profiles[at + near], numbers[:1], percent)]
+            if most and len(near) > most:
                 near = near[np.argsort(row[near], kind="stable")[:most]]
-            yield np.full(len(near), node), nodes[at + near], row[near]
+            yield np.full(len(near), nodes[i]), nodes[at + near], row[near]
 
 
-def _likely_pairs(unlike: int, most: int):
+def _likely_pairs(percent: int, most: int | None):
     """Over rows sorted by (key, piece): pairs of different components with like sketches."""
 
-    def compare(keys, pieces, nodes, parts, wide):
+    def compare(keys, pieces, *columns):
         start = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (pieces[1:] != pieces[:-1])))
         sizes = np.diff(np.append(start, len(keys)))
-        small = np.repeat(sizes <= SMALL_TABLE, sizes)
-        first = np.repeat(np.cumsum(np.where(sizes <= SMALL_TABLE, sizes, 0)) - sizes, sizes)[small]
-        yield from _small_tables(first, nodes[small], parts[small], wide[small], unlike)
-        for at, size in zip(start[sizes > SMALL_TABLE], sizes[sizes > SMALL_TABLE]):
-            yield from _large_table(*(x[at: at + size] for x in (nodes, parts, wide)), unlike, most)
+        few = sizes <= SMALL_TABLE
+        small = np.repeat(few, sizes)
+        first = np.repeat(np.cumsum(np.where(few, sizes, 0)) - sizes, sizes)[small]
+        yield from _small_tables(first, *(x[small] for x in columns), percent)
+        for at, size in zip(start[~few], sizes[~few]):
+            yield from _large_table(*(x[at: at + size] for x in columns), percent, most)
+
+    def answer(rows):
+        held, count = [], 0
+        for found in compare(*rows):
+            held.append(found)
+            count += len(found[0])
+            if count > 200_000:
+                yield batch_of(held)
+                held, count = [], 0
+        if count:
+            yield batch_of(held)
 
-    def answer(rows) -> pa.RecordBatch:
-        found = [np.concatenate(x) for x in zip([np.zeros(0, np.int64)] * 3, *compare(*rows))]
-        return pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["node", "mate", "apart"])
+    def batch_of(held) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*held)], ["node", "mate", "apart"])
 
     def run(batches):
         held = None
         for batch in batches:
-            rows = [np.asarray(batch.column(c)) for c in ("key", "piece", "node", "part")]
-            rows.append(np.frombuffer(b"".join(batch.column("wide").to_pylist()), np.uint64).reshape(len(batch), -1))
             if not len(batch):
                 continue
+            rows = [np.asarray(batch.column(c)) for c in ("key", "piece", "number", "node", "part")]
+            rows.append(np.frombuffer(b"".join(batch.column("profile").to_pylist()), np.uint64).reshape(len(batch), -1))
             if held is not None:
                 rows = [np.concatenate(x) for x in zip(held, rows)]
             last = np.flatnonzero((rows[0] != rows[0][-1]) | (rows[1] != rows[1][-1]))
             cut = last[-1] + 1 if len(last) else 0
             held = [x[cut:] for x in rows]
             if cut:
-                yield answer([x[:cut] for x in rows])
+                yield from answer([x[:cut] for x in rows])
         if held is not None:
-            yield answer(held)
+            yield from answer(held)
 
     return run
 
 
-def likely_pairs(opened: DataFrame, wide: DataFrame, unlike: int, most: int) -> DataFrame:
-    """Pairs ``(a, b, place)`` of different components in a shared table, with at most
-    ``unlike`` differing bits: the ``most`` likeliest of each node have a ``place`` up to
-    ``most``. A higher place shows that there are more."""
-    dealt = opened.join(wide, "node").repartition("key", "piece").sortWithinPartitions("key", "piece", "node")
-    found = map_arrow(dealt, _likely_pairs(unlike, most + 1), "node long, mate long, apart long").distinct()
-    place = F.row_number().over(Window.partitionBy("node").orderBy("apart", "mate"))
-    found = found.withColumn("place", place).where(F.col("place") <= most + 1)
-    return found.groupBy(F.least("node", "mate").alias("a"), F.greatest("node", "mate").alias("b")).agg(F.min("place").alias("place"))
+def likely_pairs(opened: DataFrame, profiles: DataFrame, percent: int, most: int | None) -> DataFrame:
+    """Pairs ``(a, b)`` of different components in a shared table whose sketches allow a
+    similarity of ``percent``: all of them, or the ``most`` likeliest of each node."""
+    dealt = opened.join(profiles, "node").repartition("key", "piece").sortWithinPartitions("key", "piece", "node")
+    found = map_arrow(dealt, _likely_pairs(percent, most), "node long, mate long, apart long")
+    if most:
+        place = F.row_number().over(Window.partitionBy("node").orderBy("apart", "mate"))
+        found = found.withColumn("place", place).where(F.col("place") <= most)
+    return found.select(F.least("node", "mate").alias("a"), F.greatest("node", "mate").alias("b")).distinct()
 
 
 def _same_set(batch):
@@ -467,30 +497,30 @@ def _shingle_sets(documents, id_column, text_column, words, ends, profiles) -> D
 
 
 def _join_open_tables(met, groups, sets, sets_of, half_keys: int, percent: int, tasks: int) -> DataFrame:
-    """Components after every likely pair of a shared table has been confirmed or rejected."""
-    tested, wide, opened, most = None, None, None, 4
+    """Components after every likely pair of a shared table has been confirmed or rejected.
+
+    Rounds with the likeliest partners of each node join the groups that are still to be
+    joined; once they find few links, a last round tests all likely pairs that are left."""
+    tested, profiles, most = None, None, LIKELIEST
     while True:
-        if opened is None:
-            parts = met.join(groups, "node", "left").select("half_keys", "node", F.coalesce("component", "node").alias("part"))
-            opened = materialize(open_tables(parts.coalesce(tasks), _tables(half_keys)), "near_open")
-        if wide is None:
-            new = materialize(opened.select("node").distinct().join(sets, "node", "left_anti").coalesce(tasks), "near_new")
+        parts = met.join(groups, "node", "left").select("half_keys", "node", F.coalesce("component", "node").alias("part"))
+        opened = materialize(open_tables(parts.coalesce(tasks), _tables(half_keys)), "near_open")
+        if profiles is None:
+            nodes = opened.select("node").distinct()
+            new = materialize(nodes.join(sets, "node", "left_anti").coalesce(tasks), "near_new")
             sets = sets.union(sets_of(new))
-            wide = map_arrow(sets.join(opened.select("node").distinct(), "node", "left_semi"), _wide_sketches(), "node long, wide binary")
-            wide = materialize(wide.coalesce(tasks), "near_wide")
-        pairs = materialize(likely_pairs(opened, wide, _most_unlike(percent, WIDE_BITS, 5), most), "near_likely")
-        fresh = pairs.where(F.col("place") <= most).select("a", "b")
+            needed = sets.join(met.join(nodes, "node", "left_semi").select("node", "half_keys"), "node")
+            profiles = materialize(map_arrow(needed, _wide_profiles(), "node long, profile binary").coalesce(tasks), "near_wide")
+        pairs = likely_pairs(opened, profiles, percent, most)
         if tested is not None:
-            fresh = fresh.join(tested, ["a", "b"], "left_anti")
-        fresh = materialize(fresh.coalesce(tasks), "near_tested")
-        tested = fresh if tested is None else tested.union(fresh)
-        links = _confirmed(fresh, sets, percent, tasks)
-        if not links.isEmpty():
-            groups = minimum_links(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
-            opened = None
-        if pairs.where(F.col("place") > most).isEmpty():
+            pairs = pairs.join(tested, ["a", "b"], "left_anti")
+        pairs = materialize(pairs.coalesce(tasks), "near_tested")
+        tested = pairs if tested is None else tested.union(pairs)
+        links = _confirmed(pairs, sets, percent, tasks)
+        groups = minimum_links(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
+        if not most:
             return groups
-        most *= 8
+        most = LIKELIEST if links.count() >= FEW_LINKS else None
 
 
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, half_keys: int = 9,
