@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from emberlake.operators import intermittent, seasonal
 from emberlake.operators import timeseries as ts
 from emberlake.operators.running import dense_sequence
 from emberlake.session import new_work_dir, ship_library
@@ -428,3 +429,34 @@ def path_quantiles(paths_df: DataFrame, qs=(0.25, 0.5, 0.75, 0.95)) -> DataFrame
 
 def usage_forecast_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return path_quantiles(sample_paths(panel(spark, root)))
+
+# --------------------------------------------------------------------------- seasonal and intermittent models
+
+def usage_seasonal_forecast(spark: SparkSession, root: str, horizon: int = REPORT_HORIZON) -> DataFrame:
+    """Each series forecast by seasonal smoothing, seasonal ARIMA and seasonally adjusted
+    Theta. A series has one value a day at most, so it fits one task; every series and model
+    is a task's work of its own."""
+    ship_library(spark)
+
+    def run(key, rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("ds")
+        season, found = seasonal.seasonal_forecast(rows["y"].to_numpy(float), key[1], horizon)
+        days = pd.date_range(pd.Timestamp(rows["ds"].iloc[-1]) + pd.Timedelta(days=1), periods=horizon)
+        return pd.DataFrame({"unique_id": key[0], "model": key[1], "ds": days.date, "season_length": season, "forecast": found})
+
+    models = F.explode(F.array(*[F.lit(m) for m in seasonal.MODELS]))
+    series = panel(spark, root).select("unique_id", "ds", "y", models.alias("model"))
+    return series.groupBy("unique_id", "model").applyInPandas(
+        run, "unique_id string, model string, ds date, season_length int, forecast double")
+
+
+def usage_intermittent_compare(spark: SparkSession, root: str) -> DataFrame:
+    """Four forecasts for irregular demand for every series, with their error on the last week."""
+    ship_library(spark)
+
+    def run(key, rows: pd.DataFrame) -> pd.DataFrame:
+        found = intermittent.compare_versions(rows.sort_values("ds")["y"].to_numpy(float))
+        return pd.DataFrame([(key[0], *r) for r in found], columns=["unique_id", "version", "forecast", "rmse", "best"])
+
+    return panel(spark, root).select("unique_id", "ds", "y").groupBy("unique_id").applyInPandas(
+        run, "unique_id string, version string, forecast double, rmse double, best boolean")
