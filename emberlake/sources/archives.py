@@ -8,12 +8,14 @@ column, and callers split accepted rows from rejects.
 
 from __future__ import annotations
 
+import csv
 import io
 import zipfile
 import zlib
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,9 @@ from emberlake.session import ship_library
 OK = "ok"
 UNREADABLE = "unreadable"
 NO_MEMBER = "no_matching_member"
+MALFORMED = "malformed_line"
+# RuntimeError covers encrypted members and unknown compression.
+DAMAGE = (zipfile.BadZipFile, zlib.error, OSError, ValueError, EOFError, KeyError, RuntimeError)
 
 MANIFEST_SCHEMA = (
     "archive_path string, member_name string, member_size bigint, archive_modified timestamp_ntz, "
@@ -52,6 +57,50 @@ def zip_manifest(listing: DataFrame) -> DataFrame:
     return listing.select("path", "modification_time", "content").mapInPandas(_manifest_batches, MANIFEST_SCHEMA)
 
 
+def _is_text(decoded: str) -> bool:
+    """Whether decoding met no byte outside UTF-8."""
+    try:
+        return decoded.isascii() or bool(decoded.encode())
+    except UnicodeEncodeError:
+        return False
+
+
+def csv_lines(raw: bytes) -> Iterator[tuple[dict[str, str] | None, str]]:
+    """The data lines of a CSV file with a header: ``(fields by header name, line)``.
+
+    A line with more or fewer fields than the header, or with bytes that are not UTF-8, gives
+    None instead of fields. It costs no other line: after an unclosed quote, reading goes on
+    with the next line. Blank lines are skipped."""
+    csv.field_size_limit(2**31 - 1)
+    decoded = raw.decode("utf-8-sig", "surrogateescape")
+    lines, all_text = list(io.StringIO(decoded, newline="")), _is_text(decoded)
+    header, at = None, 0
+
+    def text(first: int, end: int) -> str:
+        return "".join(lines[first:end]).rstrip("\r\n").encode("utf-8", "surrogateescape").decode("utf-8", "replace")
+
+    while at < len(lines):
+        start = at
+        reader = csv.reader((lines[i] for i in range(start, len(lines))), strict=True)
+        while at < len(lines):
+            try:
+                fields = next(reader)
+            except csv.Error:
+                fields = None
+            end = start + reader.line_num
+            whole = fields is not None and (all_text or _is_text("".join(lines[at:end])))
+            if header is None and fields:
+                header = fields
+            elif fields and whole and len(fields) == len(header):
+                yield dict(zip(header, fields)), text(at, end)
+            elif fields != []:
+                yield None, text(at, at + 1)
+                at += 1
+                if at != end or fields is None:
+                    break
+            at = end
+
+
 CSV_FIELDS = ["device_id", "metric", "value", "ts", "firmware"]
 EXTRACT_SCHEMA = (
     "archive_path string, member_name string, device_id string, metric string, value string, ts string, "
@@ -79,17 +128,15 @@ def _extract_batches(member: str):
                     if raw is None:
                         records.append(reject(path, NO_MEMBER, None))
                         continue
-                    rows = pd.read_csv(io.BytesIO(raw), dtype=str, keep_default_na=False, na_filter=False)
-                except (zipfile.BadZipFile, zlib.error, OSError, ValueError, EOFError, KeyError, RuntimeError) as exc:
-                    # RuntimeError covers encrypted members and unknown compression, ValueError bad or empty CSV.
+                except DAMAGE as exc:
                     records.append(reject(path, UNREADABLE, str(exc)))
                     continue
-                present = [f for f in CSV_FIELDS if f in rows.columns]
-                for values in rows[present].itertuples(index=False, name=None):
-                    rec = dict.fromkeys(cols)
-                    rec.update(zip(present, values))
-                    rec.update({"archive_path": path, "member_name": hit, "status": OK})
-                    records.append(rec)
+                if not raw.strip():
+                    records.append(reject(path, UNREADABLE, "the member is empty"))
+                for fields, line in csv_lines(raw):
+                    rec = reject(path, OK, None) if fields else reject(path, MALFORMED, line)
+                    rec.update({f: v for f, v in (fields or {}).items() if f in CSV_FIELDS})
+                    records.append(rec | {"member_name": hit})
             yield pd.DataFrame.from_records(records, columns=cols).astype(object)
 
     return run
@@ -102,7 +149,8 @@ def zip_extract(listing: DataFrame, member: str = "_metrics.csv") -> DataFrame:
     ``value`` is a double (an empty or non-numeric field gives NULL), ``ts`` is seconds
     since the epoch as a timestamp, ``firmware`` is NULL when the header lacks it, and
     empty text fields are NULL.
-    Archives that are unreadable or lack the member yield one reject row each.
+    Archives that are unreadable or lack the member yield one reject row each, and so does
+    every malformed line.
     """
     ship_library(listing.sparkSession)
     raw = listing.select("path", "content").mapInPandas(_extract_batches(member), EXTRACT_SCHEMA)
@@ -120,6 +168,52 @@ def zip_extract(listing: DataFrame, member: str = "_metrics.csv") -> DataFrame:
     )
 
 
+LINES_SCHEMA = "source_file string, fields map<string,string>, status string, line string"
+
+
+def _member_batches(suffix: str):
+    def lines_of(path: str, content: bytes) -> Iterator[tuple]:
+        try:
+            with zipfile.ZipFile(io.BytesIO(content or b"")) as archive:
+                for name in (i.filename for i in archive.infolist() if i.filename.endswith(suffix)):
+                    try:
+                        raw = archive.read(name)
+                    except DAMAGE as damage:
+                        yield f"{path}/{name}", None, UNREADABLE, str(damage)
+                        continue
+                    for fields, line in csv_lines(raw):
+                        yield f"{path}/{name}", fields and list(fields.items()), OK if fields else MALFORMED, None if fields else line
+        except DAMAGE as damage:
+            yield path, None, UNREADABLE, str(damage)
+
+    types = [pa.string(), pa.map_(pa.string(), pa.string()), pa.string(), pa.string()]
+
+    def batch_of(held: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*held), types)], ["source_file", "fields", "status", "line"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = []
+            for path, content in zip(batch.column("path"), batch.column("content")):
+                for row in lines_of(path.as_py(), content.as_py()):
+                    held.append(row)
+                    if len(held) == 10_000:
+                        yield batch_of(held)
+                        held = []
+            if held:
+                yield batch_of(held)
+
+    return run
+
+
+def member_lines(archives: DataFrame, suffix: str = "_metrics.csv") -> DataFrame:
+    """Every data line of all CSV members whose name ends in ``suffix``, with its fields by
+    header name. Malformed lines and unreadable archives or members have a ``status`` other
+    than ``ok``, and the line or the reason in ``line``. Works on streams as well."""
+    ship_library(archives.sparkSession)
+    return archives.select("path", "content").mapInArrow(_member_batches(suffix), LINES_SCHEMA)
+
+
 def list_files(spark, root: str, modified_after: str | None = None, glob: str | None = None) -> DataFrame:
     """Path, modification time and length of files below ``root`` (contents are not read)."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")

@@ -2,6 +2,8 @@
 
 * :func:`bronze_stream` appends landed change exports to a bronze table, adding lineage;
   the schema may gain columns between restarts (stored beside the checkpoint).
+* :func:`telemetry_stream` appends the lines of archived CSV files to a bronze table whose
+  columns grow with the files' headers.
 * :func:`dedupe_stream` writes each distinct row once, whatever its lateness, by comparing
   a batch with the stored months that it touches.
 * :func:`daily_counts_stream` keeps per-day counts correct under late rows by
@@ -27,7 +29,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emberlake.functions.dates import epoch_micros
+from emberlake.session import materialize
+from emberlake.sources.archives import OK, member_lines
 
+TELEMETRY_COLUMNS = ("device_id", "metric", "value", "ts", "firmware")
+LINEAGE_COLUMNS = ("source_file", "partition_name", "batch", "attempt")
 MAX_BYTES_PER_TRIGGER = 5 * 1024 ** 3  # at most 5 GB of input per micro-batch
 
 
@@ -133,6 +139,61 @@ def read_bronze(spark: SparkSession, bronze: str) -> DataFrame:
     return spark.read.option("mergeSchema", "true").parquet(bronze)
 
 
+def archive_stream(spark: SparkSession, landing: str, max_bytes: int = MAX_BYTES_PER_TRIGGER) -> DataFrame:
+    """Zip files as they land below ``landing``."""
+    return (spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
+            .option("pathGlobFilter", "*.zip").option("maxBytesPerTrigger", str(max_bytes)).load(landing))
+
+
+def _column_name(header: str) -> str:
+    """Bronze column of a header field: names differ by more than case, and lineage columns
+    keep theirs."""
+    name = header.strip().lower() or "unnamed"
+    return f"{name}_field" if name in LINEAGE_COLUMNS else name
+
+
+def telemetry_stream(archives: DataFrame, bronze: str, checkpoint: str) -> None:
+    """Append the lines of all archived metrics files to the bronze table below ``bronze``.
+
+    ``archives`` is a stream with ``path`` and ``content``. Fields stay text; empty ones are
+    NULL. A header field that no earlier file had adds a column; rows written before are not
+    touched. Malformed lines and unreadable archives go to a table of their own. Read the
+    results with :func:`read_telemetry` and :func:`read_set_aside`."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        # Parsed once; a batch is bounded by what its trigger takes.
+        lines = materialize(member_lines(batch), "telemetry_lines")
+        headers = sorted(r[0] for r in lines.select(F.explode(F.map_keys("fields"))).distinct().collect())
+        columns: dict[str, list[Column]] = {c: [] for c in TELEMETRY_COLUMNS}
+        for header in headers:
+            columns.setdefault(_column_name(header), []).append(F.nullif(F.try_element_at("fields", F.lit(header)), F.lit("")))
+        values = [F.coalesce(*found, F.lit(None).cast("string")).alias(c) for c, found in columns.items()]
+        rows = lines.where(F.col("status") == OK).select(*values, "source_file", partition_name(F.col("source_file")).alias("partition_name"))
+        names = batch.sparkSession.createDataFrame([(c,) for c in columns], "name string")
+        write_batch(lines.where(F.col("status") != OK).select("source_file", "status", "line"), f"{bronze}/set_aside", batch_id)
+        write_batch(names.coalesce(1), f"{bronze}/columns", batch_id)
+        write_batch(rows, f"{bronze}/lines", batch_id)
+
+    archives.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+
+
+def read_telemetry(spark: SparkSession, bronze: str) -> DataFrame | None:
+    """All lines with every column seen so far; nothing before the first batch."""
+    names = read_batches(spark, f"{bronze}/columns")
+    if names is None:
+        return None
+    seen = {r["name"] for r in names.select("name").distinct().collect()}
+    order = [*TELEMETRY_COLUMNS, *sorted(seen - set(TELEMETRY_COLUMNS)), "source_file", "partition_name"]
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in order])
+    return read_batches(spark, f"{bronze}/lines", schema).select(*(F.col(f"`{c}`") for c in order))
+
+
+def read_set_aside(spark: SparkSession, bronze: str) -> DataFrame | None:
+    """Malformed lines, and archives or members that could not be read, with the reason."""
+    found = read_batches(spark, f"{bronze}/set_aside")
+    return found if found is None else found.select("source_file", "status", "line")
+
+
 def _run_batches(spark: SparkSession, landing: str, checkpoint: str, schema: T.StructType, max_files: int, run) -> None:
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(landing)
     q = stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
