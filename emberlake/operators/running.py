@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberlake.functions.dates import epoch_micros
+from emberlake.session import materialize
 
 THROUGH = "through"  # rows up to and including the current one
 BEFORE = "before"  # strictly earlier rows
@@ -157,3 +158,19 @@ def dense_sequence(df: DataFrame, name: str, order: Sequence[Column], bucket: Co
     """
     out = running_aggregates(df, [], order, bucket, [RunningAgg(name, "count", F.lit(1))])
     return out.withColumn(name, F.col(name).cast("bigint"))
+
+
+def global_rank(df: DataFrame, name: str, order: Sequence[Column], first: int = 1) -> DataFrame:
+    """Number all rows from ``first`` in ``order``, whatever their values look like.
+
+    Rows are dealt into ranges of the order and numbered inside each; a range starts after
+    the rows of the ranges before it. The dealt rows are written once, so every step sees
+    the same ranges."""
+    dealt = df.repartitionByRange(*order).withColumn("__range", F.spark_partition_id())
+    dealt = materialize(dealt, "ranked_ranges")
+    sizes = dealt.groupBy("__range").count()
+    before = F.sum("count").over(Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1))  # one row per range
+    starts = sizes.select("__range", F.coalesce(before, F.lit(0)).alias("__before"))
+    place = F.row_number().over(Window.partitionBy("__range").orderBy(*order))
+    return dealt.withColumn("__place", place).join(F.broadcast(starts), "__range").withColumn(
+        name, F.col("__before") + F.col("__place") + (first - 1)).drop("__range", "__place", "__before")

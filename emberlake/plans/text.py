@@ -208,6 +208,38 @@ SELECT pair_id, CASE WHEN u < 0.8 THEN 'train' WHEN u < 0.9 THEN 'validation' EL
 """
 
 
+def instruction_token_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Token ids of prompt and completion, with labels on the completion only (-100 on the
+    prompt), ready for fine-tuning. The vocabulary comes from the train split and is saved."""
+    texts = instruction_prompt_format(spark, root)
+    tokens = random_split(texts, "pair_id").select(
+        "pair_id", "test_split", tx.whitespace_tokens(F.col("prompt")).alias("prompt"),
+        F.coalesce(tx.whitespace_tokens(F.col("completion")), F.array().cast("array<string>")).alias("completion"))
+    folder = new_work_dir(spark, "instruction_token_labels")
+    both = tokens.withColumn("tokens", F.concat("prompt", "completion"))
+    tx.build_vocabulary(both.where("test_split = 'train'"), "tokens").write.parquet(f"{folder}/vocabulary")
+    encoded = tx.encode_tokens(both.select("pair_id", "tokens", F.size("prompt").alias("asked")), "tokens",
+                               spark.read.parquet(f"{folder}/vocabulary"), "input_ids")
+    labels = F.transform("input_ids", lambda t, i: F.when(i < F.col("asked"), -100).otherwise(t))
+    return encoded.select("pair_id", "input_ids", labels.alias("labels"))
+
+
+def _tokens_sql(column: str) -> str:
+    return f"list_filter(regexp_split_to_array({column}, '{_WS}+'), lambda x: x <> '')"
+
+
+INSTRUCTION_TOKEN_LABELS_SQL = f"""
+WITH t AS (SELECT pair_id, test_split, {_tokens_sql("prompt")} AS p, {_tokens_sql("completion")} AS c
+           FROM ({INSTRUCTION_PROMPT_FORMAT_SQL}) JOIN ({INSTRUCTION_RANDOM_SPLIT_SQL}) USING (pair_id)),
+n AS (SELECT token, count(*) AS n FROM (SELECT unnest(p || c) AS token FROM t WHERE test_split = 'train') GROUP BY token),
+v AS (SELECT token, row_number() OVER (ORDER BY n DESC, token) + 1 AS id FROM n),
+m AS MATERIALIZED (SELECT map_from_entries(list((token, id))) AS ids FROM v)
+SELECT pair_id, list_transform(p || c, lambda x: CAST(coalesce(ids[x], 1) AS INTEGER)) AS input_ids,
+       list_transform(p, lambda x: CAST(-100 AS INTEGER)) || list_transform(c, lambda x: CAST(coalesce(ids[x], 1) AS INTEGER)) AS labels
+FROM t, m
+"""
+
+
 def token_length_stats(spark: SparkSession, root: str) -> DataFrame:
     df = pairs(spark, root, ["inputs", "targets"])
     lengths = df.select(

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlake.functions.dates import MISSING_LABEL, epoch_micros
+from emberlake.functions.dates import MISSING_LABEL, epoch_micros, hours_between
 from emberlake.functions.hashing import hash_fold, unit_hash
 from emberlake.functions.json import action_texts, json_items
 from emberlake.operators import encoding, profiling, sequences
@@ -293,6 +293,16 @@ FROM c JOIN t ON c.user_updated_by = t.user_updated_by GROUP BY c.user_updated_b
 """
 
 
+def distinct_actions(d: DataFrame) -> DataFrame:
+    """Number of different repair actions per technician, but for those without any."""
+    return (
+        d.select("user_updated_by", F.explode(action_texts(F.col("repair_actions"))).alias("a"))
+        .where(F.col("a").isNotNull() & (F.col("a") != "sentinel value"))
+        .groupBy("user_updated_by", "a").agg(F.lit(1).alias("__one"))
+        .groupBy("user_updated_by").agg(F.count(F.lit(1)).alias("distinct_actions"))
+    )
+
+
 def technician_profile(spark: SparkSession, root: str) -> DataFrame:
     d = distinct_tickets(spark, root).where(F.col("user_updated_by").isNotNull())
     hours = (epoch_micros(F.col("work_end_date")) - epoch_micros(F.col("created_date"))) / 3_600_000_000.0
@@ -304,15 +314,9 @@ def technician_profile(spark: SparkSession, root: str) -> DataFrame:
     ent = fault_entropy(d.where(F.col("fault_code").isNotNull()), "user_updated_by", "fault_code").select(
         "user_updated_by", "entropy"
     )
-    acts = (
-        d.select("user_updated_by", F.explode(action_texts(F.col("repair_actions"))).alias("a"))
-        .where(F.col("a").isNotNull() & (F.col("a") != "sentinel value"))
-        .groupBy("user_updated_by", "a").agg(F.lit(1).alias("__one"))
-        .groupBy("user_updated_by").agg(F.count(F.lit(1)).alias("distinct_actions"))
-    )
     return (
         base.join(ent, "user_updated_by", "left")
-        .join(acts, "user_updated_by", "left")
+        .join(distinct_actions(d), "user_updated_by", "left")
         .select(
             "user_updated_by", F.col("tickets").cast("bigint"), "mean_work_hours", "mean_minutes", "entropy",
             F.coalesce(F.col("distinct_actions"), F.lit(0)).cast("bigint").alias("distinct_actions"),
@@ -563,6 +567,95 @@ FROM tf CROSS JOIN prior LEFT JOIN enc ON tf.fault_code = enc.fault_code
 ORDINAL_COLUMNS = ["fault_code", "cluster", "sku_id"]
 
 
+ENCODED_KEYS = {"fault_cluster_sku": ["fault_code", "cluster", "sku_id"], "cluster": ["cluster"], "sku_id": ["sku_id"],
+                "user_updated_by": ["user_updated_by"]}
+
+
+def ticket_key_encodings(spark: SparkSession, root: str, smooth: float = 10.0, threshold: int = 5) -> DataFrame:
+    """Smoothed mean of the kicked flag for single and combined keys, fitted on train rows.
+
+    Keys seen ``threshold`` times or less, unseen ones and those with a NULL part take the
+    overall mean. The fitted encodings are saved."""
+    rows = materialize(with_splits(spark, root), "split_tickets")
+    folder = new_work_dir(spark, "ticket_key_encodings")
+    encoding.fit_key_encoders(rows.where("test_split = 'train'"), ENCODED_KEYS, "kicked_flag").write.parquet(folder)
+    out = encoding.apply_key_encoders(rows, spark.read.parquet(folder), ENCODED_KEYS, smooth, threshold)
+    return out.select("ticket_id", "test_split", *(f"{name}_te" for name in ENCODED_KEYS))
+
+
+def _key_encodings_sql() -> str:
+    def encoder(name: str, keys: list[str]) -> str:
+        filled = " AND ".join(f"{k} IS NOT NULL" for k in keys)
+        return f"{name}_e AS (SELECT {', '.join(keys)}, count(*) AS n, sum(kicked_flag) AS s FROM tr WHERE {filled} GROUP BY ALL)"
+
+    joins = " ".join(f"LEFT JOIN {n}_e ON " + " AND ".join(f"t.{k} = {n}_e.{k}" for k in keys) for n, keys in ENCODED_KEYS.items())
+    values = ", ".join(f"CASE WHEN {n}_e.n > 5 THEN ({n}_e.s + prior * 10) / ({n}_e.n + 10) ELSE prior END AS {n}_te" for n in ENCODED_KEYS)
+    return f"""
+WITH {_SPLIT_CTE}, tr AS (SELECT * FROM t WHERE test_split = 'train' AND kicked_flag IS NOT NULL),
+p AS (SELECT avg(kicked_flag) AS prior FROM tr), {", ".join(encoder(n, keys) for n, keys in ENCODED_KEYS.items())}
+SELECT t.ticket_id, t.test_split, {values} FROM t CROSS JOIN p {joins}"""
+
+
+TICKET_KEY_ENCODINGS_SQL = _key_encodings_sql()
+
+
+def fit_train_state(train: DataFrame, folder: str) -> None:
+    """Save technician and device statistics of the train rows, and the defaults for what
+    they don't cover, below ``folder``."""
+    known = train.where("user_updated_by is not null")
+    technicians = known.groupBy("user_updated_by").agg(
+        F.avg("ticket_agility").alias("mean_agility"), F.avg("minutes_in_production").alias("mean_minutes"),
+        F.count("fault_code").alias("tickets"))
+    entropy = fault_entropy(known.where("fault_code is not null"), "user_updated_by", "fault_code").select(
+        "user_updated_by", F.col("entropy").alias("fault_entropy"))
+    technicians = technicians.join(entropy, "user_updated_by", "left").join(distinct_actions(known), "user_updated_by", "left")
+    technicians.fillna(0, ["distinct_actions"]).write.parquet(f"{folder}/technicians")
+    pairs = known.groupBy("user_updated_by", ENTITY).agg(F.count("*").cast("double").alias("repairs_on_device"))
+    pairs.write.parquet(f"{folder}/pairs")
+    middle = train.sparkSession.read.parquet(f"{folder}/pairs").agg(F.percentile("repairs_on_device", F.lit(0.5)).alias("repairs_on_device"))
+    most = train.agg(F.max("device_age_hours").alias("device_age_hours"), (10 * F.max("hours_since_previous")).alias("hours_since_previous"))
+    middle.crossJoin(most).write.parquet(f"{folder}/defaults")  # one row each
+
+
+def apply_train_state(rows: DataFrame, folder: str) -> DataFrame:
+    """Add the saved statistics to rows of any split."""
+    technicians, pairs, defaults = (rows.sparkSession.read.parquet(f"{folder}/{x}") for x in ("technicians", "pairs", "defaults"))
+    fallback = defaults.first()
+    out = rows.join(technicians, "user_updated_by", "left").join(pairs, ["user_updated_by", ENTITY], "left")
+    return out.withColumns({c: F.coalesce(c, F.lit(fallback[c]).cast("double")) for c in defaults.columns})
+
+
+def repair_train_state_features(spark: SparkSession, root: str) -> DataFrame:
+    """Statistics of technicians and devices, fitted on train tickets and applied to all."""
+    d = distinct_tickets(spark, root)
+    split = leakage_split(d).groupBy(ENTITY).agg(F.min("test_split").alias("test_split"))
+    age = hours_between(F.col("first_timestamp"), F.col("created_date"))
+    rows = materialize(sequence_features(d).join(split, ENTITY).withColumn("device_age_hours", age), "train_state_rows")
+    folder = new_work_dir(spark, "train_state")
+    fit_train_state(rows.where("test_split = 'train'"), folder)
+    return apply_train_state(rows, folder).select(
+        "ticket_id", "test_split", "mean_agility", "mean_minutes", "fault_entropy", "distinct_actions", "tickets",
+        "repairs_on_device", "device_age_hours", "hours_since_previous")
+
+
+REPAIR_TRAIN_STATE_FEATURES_SQL = f"""
+WITH s AS (SELECT DISTINCT resource_id, test_split FROM ({REPAIR_LEAKAGE_SPLIT_SQL})),
+h AS ({REPAIR_SEQUENCE_FEATURES_SQL.replace("SELECT ticket_id, resource_id, created_date,", "SELECT d.*,", 1)}),
+r AS (SELECT h.*, s.test_split, (epoch_us(created_date) - epoch_us(first_timestamp)) / 3600000000.0 AS age
+      FROM h JOIN s USING (resource_id)),
+tr AS (SELECT * FROM r WHERE test_split = 'train'),
+profile AS ({TECHNICIAN_PROFILE_SQL.replace("SELECT DISTINCT * FROM repair_tickets WHERE", "SELECT * FROM tr WHERE")}),
+means AS (SELECT user_updated_by, avg(ticket_agility) AS mean_agility, count(fault_code) AS faults FROM tr GROUP BY 1),
+pairs AS (SELECT user_updated_by, resource_id, count(*) AS n FROM tr WHERE user_updated_by IS NOT NULL GROUP BY 1, 2)
+SELECT r.ticket_id, r.test_split, m.mean_agility, p.mean_minutes, p.entropy AS fault_entropy, p.distinct_actions, m.faults AS tickets,
+       CAST(coalesce(q.n, (SELECT median(n) FROM pairs)) AS DOUBLE) AS repairs_on_device,
+       coalesce(r.age, (SELECT max(age) FROM tr)) AS device_age_hours,
+       coalesce(r.hours_since_previous, 10 * (SELECT max(hours_since_previous) FROM tr)) AS hours_since_previous
+FROM r LEFT JOIN profile p ON r.user_updated_by = p.user_updated_by LEFT JOIN means m ON r.user_updated_by = m.user_updated_by
+       LEFT JOIN pairs q ON r.user_updated_by = q.user_updated_by AND r.resource_id = q.resource_id
+"""
+
+
 def fault_ordinal_encode(spark: SparkSession, root: str) -> DataFrame:
     rows = with_splits(spark, root)
     train = rows.where(F.col("test_split") == "train")
