@@ -58,23 +58,24 @@ def _week_columns(d: Column) -> dict[str, Column]:
     week_monday = F.when(d < first_monday, F.lit(0)).otherwise(
         (F.floor(F.datediff(d, first_monday) / 7) + 1).cast("int")
     )
-    # Week whose week 1 contains 1 January, weeks starting on Sunday.
-    jan1_dow0 = (F.dayofweek(jan1) - 1)  # Sunday 0
-    week_jan1 = (F.floor((F.dayofyear(d) - 1 + jan1_dow0) / 7) + 1).cast("int")
-    label = F.concat(
-        F.lpad(F.pmod(iso_year, F.lit(100)).cast("string"), 2, "0"),
-        F.lit("ww"),
-        iso_week.cast("string"),
-        F.lit("."),
-        iso_day.cast("string"),
-    )
+    # Weeks start on Monday and week 1 contains 1 January, so a year's last days may be in
+    # week 1 of the next year.
+    sunday = F.date_add(d, 7 - iso_day)
+    week_jan1 = F.when(F.year(sunday) > F.year(d), 1).otherwise(
+        (F.floor((F.dayofyear(d) - 1 + F.weekday(jan1)) / 7) + 1).cast("int"))
+
+    def label(year: Column, week: Column) -> Column:
+        return F.concat(F.lpad(F.pmod(year, F.lit(100)).cast("string"), 2, "0"), F.lit("ww"), week.cast("string"), F.lit("."),
+                        iso_day.cast("string"))
+
     return {
         "iso_year": iso_year.cast("int"),
         "iso_week": iso_week.cast("int"),
         "iso_day": iso_day,
         "week_of_year_monday": week_monday,
         "week_of_year_jan1": week_jan1,
-        "work_week_label": label,
+        "work_week_label": label(iso_year, iso_week),
+        "american_week_label": label(F.year(d), week_monday),
     }
 
 

@@ -17,7 +17,7 @@ from emberlake.functions.dates import MISSING_LABEL, epoch_micros, hours_between
 from emberlake.functions.hashing import hash_fold, unit_hash
 from emberlake.functions.json import action_texts, json_items
 from emberlake.operators import encoding, profiling, sequences
-from emberlake.operators.dimdate import dim_date, resolve_date_key
+from emberlake.operators.dimdate import dim_date, resolve_date_key, with_special_rows
 from emberlake.operators.running import TIES, RunningAgg, day_bucket, running_aggregates
 from emberlake.session import materialize, new_work_dir
 from emberlake.sources.tables import read_table
@@ -898,6 +898,47 @@ FROM t LEFT JOIN dim a ON a.k = t.ck LEFT JOIN dim b ON b.k = t.wk
 """
 
 
+def calendar_ticket_load(spark: SparkSession, root: str) -> DataFrame:
+    """Tickets opened on every day between the first and the last one, with the day's work
+    weeks, fiscal quarter and holidays. The whole date dimension is written as well."""
+    folder = new_work_dir(spark, "date_dimension")
+    with_special_rows(dim_date(spark)).write.parquet(folder)
+    opened = tickets(spark, root, ["ticket_id", "created_date"]).groupBy(F.to_date("created_date").alias("date")).agg(
+        F.countDistinct("ticket_id").alias("opened"))
+    opened = materialize(opened, "tickets_per_day")
+    ends = opened.agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    days = spark.read.parquet(folder).join(F.broadcast(ends), F.col("date").between(F.col("first"), F.col("last")))
+    return days.join(opened, "date", "left").select(
+        "date_key", "date", F.coalesce("opened", F.lit(0)).cast("bigint").alias("opened"), F.col("work_week_label").alias("iso_work_week"),
+        F.col("american_week_label").alias("american_work_week"), F.col("week_of_year_jan1").alias("outlook_week"),
+        "fiscal_year_quarter", F.col("is_weekend").cast("int").alias("is_weekend"), F.col("is_holiday").cast("int").alias("is_holiday"))
+
+
+CALENDAR_TICKET_LOAD_SQL = """
+WITH t AS (SELECT CAST(created_date AS DATE) AS date, count(DISTINCT ticket_id) AS opened FROM repair_tickets GROUP BY 1),
+d AS (SELECT CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date FROM t),
+y AS (SELECT unnest(range(2012, 2101)) AS y),
+f AS (SELECT unnest([make_date(y, 1, 1), make_date(y, 7, 4), make_date(y, 12, 24), make_date(y, 12, 25)]) AS h FROM y),
+w AS (SELECT y, mo AS month, CAST(unnest(generate_series(make_date(y, mo, 1), last_day(make_date(y, mo, 1)), INTERVAL 1 DAY)) AS DATE) AS h
+      FROM y, (SELECT unnest([1, 2, 5, 9, 11]) AS mo)),
+n AS (SELECT *, row_number() OVER (PARTITION BY y, month, isodow(h) ORDER BY h) AS nth,
+             row_number() OVER (PARTITION BY y, month, isodow(h) ORDER BY h DESC) AS back FROM w),
+holidays AS (
+    SELECT CAST(h + CASE isodow(h) WHEN 6 THEN -1 WHEN 7 THEN 1 ELSE 0 END AS DATE) AS h FROM f
+    UNION SELECT h FROM n WHERE isodow(h) = 1 AND (month IN (1, 2) AND nth = 3 OR month = 5 AND back = 1 OR month = 9 AND nth = 1)
+    UNION SELECT CAST(h + k AS DATE) FROM n, (SELECT unnest([0, 1]) AS k) WHERE month = 11 AND isodow(h) = 4 AND nth = 4)
+SELECT CAST(strftime(d.date, '%Y%m%d') AS INTEGER) AS date_key, d.date, coalesce(opened, 0) AS opened,
+  strftime(d.date, '%G')[3:] || 'ww' || weekofyear(d.date) || '.' || isodow(d.date) AS iso_work_week,
+  strftime(d.date, '%y') || 'ww' || CAST(strftime(d.date, '%W') AS INTEGER) || '.' || isodow(d.date) AS american_work_week,
+  CAST(date_diff('day', date_trunc('week', make_date(year(d.date + CAST(7 - isodow(d.date) AS INTEGER)), 1, 1)), d.date) // 7 + 1 AS INTEGER)
+    AS outlook_week,
+  'Q' || quarter(d.date + INTERVAL 6 MONTH) || 'FY' || strftime(date_trunc('month', d.date) + INTERVAL 6 MONTH, '%y') AS fiscal_year_quarter,
+  CASE WHEN isodow(d.date) > 5 THEN 1 ELSE 0 END AS is_weekend,
+  CASE WHEN d.date IN (SELECT h FROM holidays) THEN 1 ELSE 0 END AS is_holiday
+FROM d LEFT JOIN t ON d.date = t.date
+"""
+
+
 def ticket_fault_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Fault category and severity per ticket.
 

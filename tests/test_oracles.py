@@ -19,7 +19,7 @@ CASES = [
     (tickets, "ticket_class_weights"), (tickets, "embedding_size_profile"), (tickets, "ticket_null_profile"),
     (tickets, "ticket_column_roles"), (tickets, "ticket_narrow_types"), (tickets, "ticket_invariants"),
     (tickets, "ticket_date_keys"), (tickets, "ticket_fault_lookup"),
-    (tickets, "ticket_key_encodings"), (text, "instruction_token_labels"),
+    (tickets, "ticket_key_encodings"), (tickets, "calendar_ticket_load"), (text, "instruction_token_labels"),
     (models, "agility_outcome_kendall"), (models, "minutes_baseline_errors"),
     (bom, "bom_explosion"), (bom, "bom_rollup"),
     (scores, "conformal_calibrate"), (scores, "conformal_sets"), (scores, "classification_report"),
