@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberlake.functions.hashing import unit_hash
+from emberlake.operators.running import global_rank
 
 
 def select_columns(
@@ -125,17 +126,25 @@ def key_set_ops(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> dict[
     return {"both": lk.intersect(rk), "left_only": lk.subtract(rk), "right_only": rk.subtract(lk)}
 
 
+def draw_rows(df: DataFrame, size: int, order: Sequence[Column], seed: int = 42) -> DataFrame:
+    """``size`` independent draws with replacement: some rows come several times, some never.
+
+    Each draw is a hashed place in the ranked rows, so the sample repeats exactly as long as
+    ``order`` ranks the rows without ties."""
+    ranked = global_rank(df, "__rank", order, first=0)
+    rows = ranked.count()
+    if not rows:
+        return df.limit(0)
+    draws = df.sparkSession.range(size).select(F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(rows)).alias("__rank"))
+    return ranked.join(draws, "__rank").select(*df.columns)
+
+
 def sample_rows(df: DataFrame, fraction: float, key: Column, seed: int = 42, replace: bool = False) -> DataFrame:
-    """Repeatable sample keyed by ``key``: a hash threshold without replacement; with
-    replacement each row appears floor(f) times plus once more with probability frac(f)."""
-    u = unit_hash(key.cast("string"), seed)
-    if not replace:
-        return df.where(u < F.lit(fraction))
-    whole = int(fraction)
-    copies = F.lit(whole) + F.when(u < F.lit(fraction - whole), 1).otherwise(0)
-    return df.withColumn("__copies", copies).where(F.col("__copies") > 0).withColumn(
-        "__copy", F.explode(F.sequence(F.lit(1), F.col("__copies")))
-    ).drop("__copies", "__copy")
+    """Repeatable sample keyed by ``key``: a hash threshold without replacement, or
+    ``fraction`` times the number of rows in independent draws with replacement."""
+    if replace:
+        return draw_rows(df, round(fraction * df.count()), [key], seed)
+    return df.where(unit_hash(key.cast("string"), seed) < F.lit(fraction))
 
 
 def shuffle_rows(df: DataFrame, key: Column, seed: int = 42, shards: int | None = None) -> DataFrame:

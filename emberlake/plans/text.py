@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlake.functions.hashing import unit_hash
+from emberlake.operators import relational
 from emberlake.operators import text as tx
 from emberlake.operators.running import THROUGH, RunningAgg, running_aggregates
 from emberlake.session import new_work_dir
@@ -302,25 +303,21 @@ def instruction_mixture(spark: SparkSession, root: str, total: int | None = None
     """Draw a source mixture and write it as 32 JSON-lines shards.
 
     Source s has quota ``int(p_s * N)``. A source with at least that many rows is
-    sampled without replacement at rate quota / rows; a smaller one contributes every
-    row ``floor(r)`` times plus once more with probability ``frac(r)``, r = quota / rows.
-    Both draws are hash thresholds on the pair id, so they repeat exactly.
+    sampled without replacement at rate quota / rows by a hash of the pair id; a smaller
+    one is drawn with replacement, so some of its rows come several times and some never.
     """
     proportions = proportions or MIXTURE
     df = pairs(spark, root)
     counts = {r["task_source"]: r["count"] for r in df.groupBy("task_source").count().collect()}  # one row per source
     n = total if total is not None else sum(counts.values())
-    rates = []
-    for src, p in proportions.items():
-        rows = counts.get(src, 0)
-        if rows:
-            rates.append((src, int(p * n) / rows))
-    rate_df = spark.createDataFrame(rates, "task_source string, __rate double")
-    u = unit_hash(F.col("pair_id"), SEED)
-    with_rate = df.join(F.broadcast(rate_df), "task_source")  # one row per source: bounded
-    copies = F.floor(F.col("__rate")) + F.when(u < F.col("__rate") - F.floor(F.col("__rate")), 1).otherwise(0)
-    drawn = with_rate.withColumn("__copies", copies.cast("int")).where(F.col("__copies") > 0)
-    drawn = drawn.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies")))).select(*df.columns)
+    drawn = df.limit(0)
+    for source, share in proportions.items():
+        rows, quota = df.where(F.col("task_source") == source), int(share * n)
+        if quota <= counts.get(source, 0):
+            part = rows.where(unit_hash(F.col("pair_id"), SEED) < F.lit(quota / max(counts.get(source, 0), 1)))
+        else:
+            part = relational.draw_rows(rows, quota, [F.col("pair_id")], SEED)
+        drawn = drawn.unionByName(part)
     path = new_work_dir(spark, "instruction_mixture")
     drawn.repartition(MIXTURE_SHARDS).write.option("ignoreNullFields", "false").json(f"{path}/shards")
     stored = spark.read.schema(df.schema).json(f"{path}/shards")

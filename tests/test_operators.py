@@ -150,3 +150,13 @@ def test_damaged_archive_members_give_rejects(spark):
     rows = [("good", bytes(good)), ("empty", bytes(packed(""))), ("damaged", bytes(damaged))]
     found = archives.zip_extract(spark.createDataFrame(rows, "path string, content binary")).collect()
     assert {r.archive_path: r.error is None for r in found} == {"good": True, "empty": False, "damaged": False}
+
+
+def test_draws_with_replacement_repeat_and_omit_rows(spark):
+    df = spark.range(1000).withColumn("v", F.col("id") * 2)
+    drawn = rel.draw_rows(df, 2000, [F.col("id")])
+    times = {r["id"]: r["count"] for r in drawn.groupBy("id").count().collect()}
+    assert sum(times.values()) == 2000 and drawn.where("v != id * 2").isEmpty()
+    assert 80 < 1000 - len(times) < 200  # about 1000 / e^2 rows are never drawn
+    assert max(times.values()) > 4
+    assert rel.draw_rows(df.limit(0), 5, [F.col("id")]).isEmpty()
