@@ -158,18 +158,6 @@ def schema_drift(source: DataFrame, target: DataFrame) -> list[T.StructField]:
     return [f for f in source.schema.fields if f.name not in have]
 
 
-def align_schema(source: DataFrame, target: DataFrame) -> DataFrame:
-    """Target rows with each missing source column appended as a typed NULL.
-
-    Columns present on both sides keep the target's type; nothing is dropped.
-    """
-    missing = schema_drift(source, target)
-    return target.select(
-        *[F.col(f"`{c}`") for c in target.columns],
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in missing],
-    )
-
-
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select and cast ``df`` to a declared schema."""
     return df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from emberlake.operators import profiling, scd2
 from emberlake.session import new_work_dir
-from emberlake.sources import archives, pages, sinks
+from emberlake.sources import archives, pages, sinks, stored_tables
 from emberlake.sources.tables import read_table
 
 DEFAULT_SUFFIXES = [".zip"]
@@ -236,14 +236,11 @@ def compact_table(spark: SparkSession, src: str, target_mb: int = 128) -> DataFr
     return sinks.compact_files(spark, src, new_work_dir(spark, "compacted"), target_mb)
 
 
-def align_stored_target(spark: SparkSession, source: DataFrame, target_path: str) -> DataFrame:
+def align_stored_target(spark: SparkSession, source: DataFrame, table: str) -> DataFrame:
     """Add the source's missing columns (typed NULLs, source order) to a stored table.
 
-    The widened table is written as the next version beside the stored one; columns
-    present in both keep the target's names, types and values.
+    Only the stored schema grows. Columns present in both keep the target's names, types
+    and values, and no data file is written.
     """
-    target = spark.read.parquet(target_path)
-    aligned = scd2.align_schema(source, target)
-    out = f"{target_path.rstrip('/')}_v2"
-    aligned.write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
+    stored_tables.add_columns(spark, table, scd2.schema_drift(source, stored_tables.read_stored(spark, table)))
+    return stored_tables.read_stored(spark, table)

@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 from emberlake.functions.dates import fiscal_year_quarter, key_to_date
 from emberlake.operators import scd2
 from emberlake.operators.running import dense_sequence
-from emberlake.session import new_work_dir
+from emberlake.session import materialize, new_work_dir
+from emberlake.sources.stored_tables import create_stored, read_stored, replace_folders
 from emberlake.sources.tables import read_table
 
 KEY = "resource_id"
@@ -34,7 +35,7 @@ CHANGES_FROM = dt.date(2024, 7, 1)
 CHANGES_TO = dt.date(2024, 7, 31)
 LOAD_DATE = dt.date(2024, 8, 1)
 DEFAULT_SCOPE = ["tenant-amber", "tenant-basalt", "tenant-cedar"]
-SCOPE_BUCKETS = 16
+LAYOUT = ["current_version", "tenant_folder"]
 
 DIM_SCHEMA = T.StructType(
     [
@@ -189,28 +190,32 @@ RESOURCE_MERGE_SCOPED_SQL = _merge_sql(
 )
 
 
-def _scope_bucket(col):
-    return F.pmod(F.xxhash64(col), F.lit(SCOPE_BUCKETS)).cast("int")
+def store_dimension(dim: DataFrame, table: str) -> None:
+    """Store a dimension by current flag and tenant, the layout that scoped merges rewrite."""
+    create_stored(_with_layout(dim), table, LAYOUT)
+
+
+def _with_layout(dim: DataFrame) -> DataFrame:
+    tenant = F.lower(F.trim("tenant"))
+    return scd2.conform(dim, DIM_SCHEMA).withColumn("tenant_folder", F.when(tenant != "", tenant).otherwise("none"))
 
 
 def scoped_merge(
     spark: SparkSession,
-    dim_path: str,
+    table: str,
     change_set: DataFrame,
     scope: list[str] | None,
     load_date: dt.date,
-    stage_path: str,
     predicate=None,
 ) -> DataFrame:
-    """Merge in-scope change rows into a dimension stored partitioned by key bucket.
+    """Merge in-scope change rows into a dimension stored by :func:`store_dimension`.
 
     The scope is a tenant list (compared trimmed and case-blind) and/or a column
-    predicate over the change rows.
+    predicate over the change rows. The expiry is the load date itself.
 
-    Only the buckets that hold an in-scope changed or new key are read, merged and
-    written to ``stage_path``; the snapshot returned is the other stored partitions as
-    they are plus the staged ones, so only the affected scope is rewritten and the
-    stored files are never replaced. The expiry is the load date itself.
+    Only folders of current rows in which a device changed are written anew; expired and new
+    versions are added in files of their own. All history and the other tenants' current
+    rows stay as stored. Each device in the dimension has one current row, its highest version.
     """
     in_scope = change_set
     if scope is not None:
@@ -219,32 +224,23 @@ def scoped_merge(
     if predicate is not None:
         # Any further bound on the change rows (for example a date range).
         in_scope = in_scope.where(predicate)
-    in_scope = in_scope.withColumn("bucket", _scope_bucket(F.col(KEY)))
-    stored = spark.read.parquet(dim_path)
-    # The set of touched buckets is bounded by SCOPE_BUCKETS.
-    buckets = [r["bucket"] for r in in_scope.select("bucket").distinct().collect()]
-    part = stored.where(F.col("bucket").isin(buckets)).drop("bucket")
-    merged = merge_month(part, in_scope.drop("bucket"), load_date, expiry_offset_days=0)
-    merged = scd2.conform(merged, DIM_SCHEMA).withColumn("bucket", _scope_bucket(F.col(KEY)))
-    merged.write.partitionBy("bucket").parquet(stage_path)
-    # The next snapshot: the stored partitions outside the scope, as they are, and the
-    # rewritten partitions of the scope. Nothing stored is overwritten.
-    untouched = stored.where(~F.col("bucket").isin(buckets))
-    return untouched.unionByName(spark.read.parquet(stage_path)).drop("bucket")
+    current = read_stored(spark, table, with_folder=True).where(F.col(scd2.CURRENT) == 1)
+    tagged = materialize(scd2.detect_changes(current, in_scope, KEY, TRACKED), "scoped_changes")
+    moving = tagged.where("change_type != 'unchanged'").select(*in_scope.columns)
+    if not moving.isEmpty():
+        # At most one row for each tenant and earlier merge.
+        touched = [r["folder"] for r in current.join(moving, KEY, "left_semi").select("folder").distinct().collect()]
+        merged = merge_month(read_stored(spark, table, touched).drop("tenant_folder"), moving, load_date, expiry_offset_days=0)
+        replace_folders(_with_layout(merged), table, LAYOUT, touched)
+    return read_stored(spark, table).select(*DIM_COLUMNS)
 
 
 def resource_merge_scoped(spark: SparkSession, root: str, scope: list[str] | None = None) -> DataFrame:
+    """Merge July's changes of some tenants into the stored dimension."""
     target, change_set = _monthly_inputs(spark, root)
-    base = new_work_dir(spark, "resource_dimension_scoped")
-    dim_path = f"{base}/dimension"
-    (
-        scd2.conform(target, DIM_SCHEMA)
-        .withColumn("bucket", _scope_bucket(F.col(KEY)))
-        .write.partitionBy("bucket")
-        .parquet(dim_path)
-    )
-    return scoped_merge(spark, dim_path, change_set.drop("version_number"), scope or DEFAULT_SCOPE,
-                        LOAD_DATE, f"{base}/stage").select(*DIM_COLUMNS)
+    table = new_work_dir(spark, "resource_dimension_scoped")
+    store_dimension(target, table)
+    return scoped_merge(spark, table, change_set, scope or DEFAULT_SCOPE, LOAD_DATE)
 
 
 MEDALLION_COLUMNS = ["resource_key"] + DIM_COLUMNS
