@@ -10,8 +10,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberlake.functions.dates import hours_between
 from emberlake.operators import profiling, scd2
-from emberlake.session import new_work_dir
+from emberlake.operators.running import AFTER, RunningAgg, running_aggregates
+from emberlake.session import materialize, new_work_dir
 from emberlake.sources import archives, pages, sinks, stored_tables
 from emberlake.sources.tables import read_table
 
@@ -136,6 +138,67 @@ FROM b WHERE rn = 1
 """
 
 
+def workitem_revisions(page_df: DataFrame) -> DataFrame:
+    """One row per work item and revision ``(id, rev, state, changed_date)`` from landed pages.
+
+    A revision that landed several times counts as it stood in the latest page, and at the
+    last place there. Records without an id or revision are left out.
+    """
+    records = pages.page_records(pages.parse_pages(page_df), ["page_id", "fetched_at"])
+    latest = F.max_by(
+        F.struct(pages.field("System.State").alias("state"), pages.iso_timestamp(pages.field("System.ChangedDate")).alias("changed_date")),
+        F.struct("fetched_at", "page_id", "position"))
+    known = records.where("r.id IS NOT NULL AND r.rev IS NOT NULL")
+    return known.groupBy(F.col("r.id").alias("id"), F.col("r.rev").alias("rev")).agg(latest.alias("last")).select("id", "rev", "last.*")
+
+
+def state_stays(revisions: DataFrame, bucket_revisions: int = 1000) -> DataFrame:
+    """Join consecutive revisions of a work item that share a state into one stay.
+
+    Buckets of revision numbers spread an item with very many revisions over several tasks.
+    """
+    order, bucket = [F.col("rev")], F.floor(F.col("rev") / bucket_revisions)
+    placed = running_aggregates(revisions, ["id"], order, bucket, [
+        RunningAgg("previous", "lag", F.col("state")), RunningAgg("place", "count", F.lit(1)), RunningAgg("after", "count", F.lit(1), AFTER)])
+    starts = placed.where(F.col("previous").isNull() | ~F.col("previous.v").eqNullSafe(F.col("state"))).drop("previous")
+    stays = running_aggregates(materialize(starts, "state_starts"), ["id"], order, bucket, [
+        RunningAgg("stay_number", "count", F.lit(1)), RunningAgg("next", "lead", F.struct("changed_date", "place"))])
+    left = F.col("next.v.changed_date")
+    return stays.select(
+        "id", F.col("stay_number").cast("int").alias("stay_number"), "state",
+        (F.coalesce("next.v.place", F.col("place") + F.col("after") + 1) - F.col("place")).alias("revisions"),
+        F.col("changed_date").alias("entered_at"), left.alias("left_at"), hours_between(F.col("changed_date"), left).alias("hours"))
+
+
+def workitem_state_history(spark: SparkSession, root: str) -> DataFrame:
+    """How long every work item stayed in each state. All revisions are written as a table."""
+    path = new_work_dir(spark, "workitem_revisions")
+    workitem_revisions(read_table(spark, root, "workitem_pages")).write.parquet(path)
+    return state_stays(spark.read.parquet(path))
+
+
+WORKITEM_STATE_HISTORY_SQL = """
+WITH ok AS (SELECT page_id, fetched_at, CAST(json_extract(body, '$.value') AS JSON[]) AS recs FROM workitem_pages
+            WHERE json_valid(body) AND json_type(json_extract(body, '$.value')) = 'ARRAY'),
+r AS (SELECT page_id, fetched_at, unnest(recs) AS rec, generate_subscripts(recs, 1) AS position FROM ok),
+f AS (SELECT CAST(json_extract(rec, '$.id') AS BIGINT) AS id, CAST(json_extract(rec, '$.rev') AS INTEGER) AS rev,
+        page_id, fetched_at, position, json_extract_string(rec, '$.fields."System.State"') AS state,
+        TRY_CAST(regexp_replace(json_extract_string(rec, '$.fields."System.ChangedDate"'), 'Z$', '') AS TIMESTAMP) AS changed
+      FROM r),
+h AS (SELECT * FROM f WHERE id IS NOT NULL AND rev IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY id, rev ORDER BY fetched_at DESC, page_id DESC, position DESC) = 1),
+b AS (SELECT *, CASE WHEN row_number() OVER w = 1 OR state IS DISTINCT FROM lag(state) OVER w THEN 1 ELSE 0 END AS starts
+      FROM h WINDOW w AS (PARTITION BY id ORDER BY rev)),
+n AS (SELECT *, sum(starts) OVER (PARTITION BY id ORDER BY rev) AS stay FROM b),
+s AS (SELECT id, stay, count(*) AS revisions, min_by(rev, rev) AS rev FROM n GROUP BY id, stay),
+e AS (SELECT s.id, s.stay, s.revisions, h.state, h.changed, lead(h.changed) OVER (PARTITION BY s.id ORDER BY s.stay) AS left_at
+      FROM s JOIN h USING (id, rev))
+SELECT id, CAST(stay AS INTEGER) AS stay_number, state, revisions, changed AS entered_at, left_at,
+       (epoch_us(left_at) - epoch_us(changed)) / 3600000000.0 AS hours
+FROM e
+"""
+
+
 def open_runs(log: DataFrame, as_of: dt.datetime | None = None, hours: int = 8, excluded=None,
               ok_status: str = "Succeeded") -> DataFrame:
     """Log rows of runs in the window that have no successful row, minus excluded pipelines."""

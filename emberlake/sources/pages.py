@@ -20,9 +20,9 @@ def parse_pages(pages: DataFrame, body: str = "body") -> DataFrame:
 
 
 def page_records(parsed_pages: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per record with the page columns in ``keep``."""
+    """One row per record ``r`` with its ``position`` in the page and the page columns in ``keep``."""
     return parsed_pages.where(F.col("parsed").isNotNull()).select(
-        *keep, F.explode("parsed.value").alias("r")
+        *keep, F.posexplode("parsed.value").alias("position", "r")
     )
 
 

@@ -4,7 +4,7 @@ repeated rows and repeated keys, and on the smallest scale."""
 import pytest
 
 import oracle
-from emberlake.plans import bom, landing, models, resources, scores, text, tickets, usage
+from emberlake.plans import bom, landing, models, resources, scores, survival, text, tickets, usage, warehouse
 
 CASES = [
     (resources, "resource_scd2_history"), (resources, "resource_change_detect"),
@@ -32,6 +32,7 @@ CASES = [
     (usage, "usage_naive_errors"), (usage, "usage_series_covariates"),
     (landing, "recent_landed_files"), (landing, "workitem_flatten"), (landing, "open_job_runs"),
     (landing, "copy_table_environments"), (landing, "warehouse_profile_publish"),
+    (landing, "workitem_state_history"), (warehouse, "ticket_fact_load"), (survival, "repair_survival_curves"),
 ]
 
 
