@@ -178,7 +178,8 @@ def mine_hard_negatives(vectors: DataFrame, anchors: str = "vec_id % 100 = 0", p
     blocks = -(-chosen.count() // BLOCK_ANCHORS) or 1
 
     def dealt(df: DataFrame, own: str, number: int, other: str, copies: int) -> DataFrame:
-        place = F.pmod(F.xxhash64("id"), F.lit(number)).alias(own)
+        # Both sides need the same key types: Spark hashes an int and a long to different partitions.
+        place = F.pmod(F.xxhash64("id"), F.lit(number)).cast("int").alias(own)
         return df.select("*", place, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias(other)).groupBy("slice", "block")
 
     def search(asked: DataFrame, pick, names: list[str], name: str) -> DataFrame:

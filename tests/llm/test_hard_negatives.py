@@ -45,6 +45,21 @@ def test_matches_brute_force(spark, monkeypatch, cells, anchors):
     assert found(df.limit(0)) == set()
 
 
+def test_every_slice_meets_every_block_over_many_partitions(spark, monkeypatch):
+    monkeypatch.setattr(hard_negatives, "BLOCK_ANCHORS", 2)
+    monkeypatch.setattr(hard_negatives, "SLICE_CELLS", 200)
+    rng = np.random.default_rng(10)
+    rows = [(i, [float(np.float32(v)) for v in rng.normal(size=9) / 3], int(rng.integers(0, 3))) for i in range(200)]
+    df = spark.createDataFrame([(*r, "", 1) for r in rows], SCHEMA)
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        assert found(df, anchors="vec_id % 20 = 0") == expected(rows, 20)
+    finally:
+        spark.conf.set(merging, before)
+
+
 @pytest.mark.parametrize("width,size", [(1, 2**30), (64, 300), (65, 5000), (200, 2**26)])
 def test_residue_products_are_exact(width, size):
     rng = np.random.default_rng(9)
