@@ -118,21 +118,24 @@ def arima(y: np.ndarray, season: int, cuts: list[int], horizon: int) -> list[np.
 def theta(y: np.ndarray, season: int, cuts: list[int], horizon: int) -> list[np.ndarray]:
     """The Theta method on the series without its season: smoothing plus half the slope of
     its trend line, or no slope if that fits better."""
-    out, alpha = [], np.array([0.05, 0.1, 0.2, 0.35, 0.5, 0.7, 0.9])
-    for t in cuts:
-        index = _indices(y[:t], season) if season > 1 else np.zeros(1)
-        rest = y[:t] - index[np.arange(t) % season]
-        slope = np.polyfit(np.arange(t), rest, 1)[0] / 2 if t > 2 else 0.0
-        drift = np.array([0.0, slope])[:, None]
-        level, squares = np.full((2, len(alpha)), rest[0]), np.zeros((2, len(alpha)))
-        for value in rest[1:]:
-            error = value - level - drift
-            squares += error**2
-            level = level + drift + alpha * error
-        score = _criterion(squares, t, np.array([[1], [2]]), np.abs(y).max())
+    alpha, ends = np.array([0.05, 0.1, 0.2, 0.35, 0.5, 0.7, 0.9]), np.array(cuts)
+    indices, rest, drift = [], np.zeros((len(cuts), max(cuts))), np.zeros((len(cuts), 2, 1))
+    for i, t in enumerate(cuts):
+        indices.append(_indices(y[:t], season) if season > 1 else np.zeros(1))
+        rest[i, :t] = y[:t] - indices[i][np.arange(t) % season]
+        drift[i, 1] = np.polyfit(np.arange(t), rest[i, :t], 1)[0] / 2 if t > 2 else 0.0
+    # All cut-offs run through the series together; each stops at its own end.
+    level, squares = np.tile(rest[:, :1, None], (1, 2, len(alpha))), np.zeros((len(cuts), 2, len(alpha)))
+    for at in range(1, max(cuts)):
+        live = slice(None) if at < ends.min() else ends > at
+        error = rest[live, at, None, None] - level[live] - drift[live]
+        squares[live] += error**2
+        level[live] = level[live] + drift[live] + alpha * error
+    out, steps = [], np.arange(1, horizon + 1)
+    for i, t in enumerate(cuts):
+        score = _criterion(squares[i], t, np.array([[1], [2]]), np.abs(y).max())
         line, a = np.unravel_index(np.argmin(score), score.shape)
-        steps = np.arange(1, horizon + 1)
-        out.append(level[line, a] + drift[line, 0] * steps + index[(t + steps - 1) % season])
+        out.append(level[i, line, a] + drift[i, line, 0] * steps + indices[i][(t + steps - 1) % season])
     return out
 
 

@@ -23,6 +23,7 @@ from emberlake.sources.tables import read_table
 
 HORIZON = 7
 REPORT_HORIZON = 90
+FITS_PER_TASK = 20
 Z80 = 1.2815515655446004  # standard normal quantile of 0.9 (two-sided 80% interval)
 
 
@@ -446,6 +447,10 @@ def usage_seasonal_forecast(spark: SparkSession, root: str, horizon: int = REPOR
 
     models = F.explode(F.array(*[F.lit(m) for m in seasonal.MODELS]))
     series = panel(spark, root).select("unique_id", "ds", "y", models.alias("model"))
+    # Series are small but slow to fit. A fixed number of tasks keeps Spark from merging them by size.
+    names = usage(spark, root).select("feature_name").distinct().count()
+    tasks = max(spark.sparkContext.defaultParallelism, -(-names * len(seasonal.MODELS) // FITS_PER_TASK))
+    series = series.repartition(tasks, "unique_id", "model")
     return series.groupBy("unique_id", "model").applyInPandas(
         run, "unique_id string, model string, ds date, season_length int, forecast double")
 
