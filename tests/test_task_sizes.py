@@ -1,7 +1,14 @@
 """Work is dealt by what it costs, not by the packed size of its input."""
 
+from emberlake.operators import models
 from emberlake.plans import usage
 from emberlake.sources import archives
 
+def test_model_rows_are_dealt_by_number(spark):
+    dealt = models.dealt_rows(spark.range(2_000).coalesce(1), rows_per_task=50)
+    sizes = dealt.rdd.glom().map(len).collect()
+    assert len(sizes) == 40 and sum(sizes) == 2_000 and max(sizes) <= 100
+
+
 def test_small_series_are_not_merged_into_one_task(spark, small_root):
     assert usage.usage_seasonal_forecast(spark, small_root).rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
