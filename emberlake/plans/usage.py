@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from emberlake.operators import intermittent, seasonal
 from emberlake.operators import timeseries as ts
+from emberlake.operators.models import dealt_rows
 from emberlake.operators.running import dense_sequence
 from emberlake.session import new_work_dir, ship_library
 from emberlake.sources import sinks
@@ -325,7 +326,7 @@ def usage_global_forecast(spark: SparkSession, root: str, horizon: int = HORIZON
         VectorAssembler(inputCols=cols, outputCol="features"),
         GBTRegressor(labelCol="y", featuresCol="features", maxIter=20, maxDepth=4, seed=42),
     ])
-    model = pipe.fit(train)
+    model = pipe.fit(dealt_rows(train.select("y", *cols)))
     scored = model.transform(feats.where(F.col("ds") > F.lit(cut)))
     return scored.select(
         "unique_id", "ds",
