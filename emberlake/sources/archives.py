@@ -25,6 +25,7 @@ OK = "ok"
 UNREADABLE = "unreadable"
 NO_MEMBER = "no_matching_member"
 MALFORMED = "malformed_line"
+ROWS_HELD = 10_000  # lines in a worker's memory, however many archives a batch has
 # RuntimeError covers encrypted members and unknown compression.
 DAMAGE = (zipfile.BadZipFile, zlib.error, OSError, ValueError, EOFError, KeyError, RuntimeError)
 
@@ -116,6 +117,9 @@ def _extract_batches(member: str):
         row.update({"archive_path": path, "status": status, "error": error})
         return row
 
+    def table(records: list[dict]) -> pd.DataFrame:
+        return pd.DataFrame.from_records(records, columns=cols).astype(object)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             records: list[dict] = []
@@ -137,7 +141,10 @@ def _extract_batches(member: str):
                     rec = reject(path, OK, None) if fields else reject(path, MALFORMED, line)
                     rec.update({f: v for f, v in (fields or {}).items() if f in CSV_FIELDS})
                     records.append(rec | {"member_name": hit})
-            yield pd.DataFrame.from_records(records, columns=cols).astype(object)
+                    if len(records) >= ROWS_HELD:
+                        yield table(records)
+                        records = []
+            yield table(records)
 
     return run
 
@@ -197,7 +204,7 @@ def _member_batches(suffix: str):
             for path, content in zip(batch.column("path"), batch.column("content")):
                 for row in lines_of(path.as_py(), content.as_py()):
                     held.append(row)
-                    if len(held) == 10_000:
+                    if len(held) == ROWS_HELD:
                         yield batch_of(held)
                         held = []
             if held:

@@ -1,9 +1,15 @@
 """Work is dealt by what it costs, not by the packed size of its input."""
 
+import io
+import zipfile
+
+import pandas as pd
+
 from emberlake.operators import models
 from emberlake.plans import usage
 from emberlake.sources import archives
 
+
 def test_model_rows_are_dealt_by_number(spark):
     dealt = models.dealt_rows(spark.range(2_000).coalesce(1), rows_per_task=50)
     sizes = dealt.rdd.glom().map(len).collect()
@@ -12,3 +18,14 @@ def test_model_rows_are_dealt_by_number(spark):
 
 def test_small_series_are_not_merged_into_one_task(spark, small_root):
     assert usage.usage_seasonal_forecast(spark, small_root).rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+
+
+def test_lines_of_many_archives_are_passed_on_in_pieces(monkeypatch):
+    monkeypatch.setattr(archives, "ROWS_HELD", 3)
+    held = io.BytesIO()
+    with zipfile.ZipFile(held, "w") as archive:
+        archive.writestr("a_metrics.csv", "device_id,value\n" + "".join(f"d{i},{i}\n" for i in range(5)))
+    batch = pd.DataFrame({"path": ["a", "b"], "content": [held.getvalue()] * 2})
+    pieces = list(archives._extract_batches("_metrics.csv")([batch]))
+    assert [len(p) for p in pieces] == [3, 3, 3, 1]
+    assert pd.concat(pieces)["device_id"].tolist() == [f"d{i}" for i in range(5)] * 2
