@@ -4,8 +4,10 @@ import io
 import zipfile
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from emberlake.operators import models
+from emberlake.operators.running import AFTER, RunningAgg, running_aggregates
 from emberlake.plans import usage
 from emberlake.sources import archives
 
@@ -29,3 +31,11 @@ def test_lines_of_many_archives_are_passed_on_in_pieces(monkeypatch):
     pieces = list(archives._extract_batches("_metrics.csv")([batch]))
     assert [len(p) for p in pieces] == [3, 3, 3, 1]
     assert pd.concat(pieces)["device_id"].tolist() == [f"d{i}" for i in range(5)] * 2
+
+
+def test_later_rows_are_added_up_once(spark):
+    rows = spark.range(1, 6).select(F.lit("a").alias("k"), "id")
+    later = running_aggregates(rows, ["k"], [F.col("id")], F.floor(F.col("id") / 3), [RunningAgg("later", "sum", F.col("id"), AFTER)])
+    assert {r.id: r.later for r in later.collect()} == {1: 14, 2: 12, 3: 9, 4: 5, 5: None}
+    # Spark adds up a frame with an open end anew for every row.
+    assert "unboundedfollowing" not in later._jdf.queryExecution().optimizedPlan().toString().lower()
