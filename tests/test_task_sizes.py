@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from emberlake.operators import models
 from emberlake.operators.running import AFTER, RunningAgg, running_aggregates
-from emberlake.plans import usage
+from emberlake.plans import tickets, usage
 from emberlake.sources import archives
 
 
@@ -39,3 +39,8 @@ def test_later_rows_are_added_up_once(spark):
     assert {r.id: r.later for r in later.collect()} == {1: 14, 2: 12, 3: 9, 4: 5, 5: None}
     # Spark adds up a frame with an open end anew for every row.
     assert "unboundedfollowing" not in later._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
+def test_tickets_stay_in_their_tasks_when_devices_are_split(spark, odd_root):
+    plan = tickets.with_splits(spark, odd_root)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
