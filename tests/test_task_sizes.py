@@ -4,11 +4,12 @@ import io
 import zipfile
 
 import pandas as pd
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from emberlake.operators import models
 from emberlake.operators.running import AFTER, RunningAgg, running_aggregates
-from emberlake.plans import tickets, usage
+from emberlake.plans import histories, tickets, usage
 from emberlake.sources import archives
 
 
@@ -44,3 +45,17 @@ def test_later_rows_are_added_up_once(spark):
 def test_tickets_stay_in_their_tasks_when_devices_are_split(spark, odd_root):
     plan = tickets.with_splits(spark, odd_root)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_histories_are_shuffled_without_columns_that_only_break_ties(spark, odd_root):
+    for query in (tickets.repair_carry_features, histories.repeat_offender_prefixes, tickets.repair_sequence_features):
+        plan = query(spark, odd_root)._jdf.queryExecution().optimizedPlan().toString()
+        assert "tie#" in plan and "sp6_root_caused ASC" not in plan
+
+
+def test_tied_tickets_keep_the_order_of_all_columns(spark, odd_root):
+    found = tickets.distinct_tickets(spark, odd_root)
+    whole = Window.partitionBy("resource_id").orderBy(*tickets.ORDER)
+    short = Window.partitionBy("resource_id").orderBy(*tickets.SHORT_ORDER)
+    assert found.where("tie > 1").count()
+    assert not found.select(F.row_number().over(whole).alias("a"), F.row_number().over(short).alias("b")).where("a != b").count()
