@@ -1,9 +1,11 @@
 """Work is dealt by what it costs, not by the packed size of its input."""
 
+import datetime
 import io
 import zipfile
 
 import pandas as pd
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -42,19 +44,33 @@ def test_later_rows_are_added_up_once(spark):
     assert "unboundedfollowing" not in later._jdf.queryExecution().optimizedPlan().toString().lower()
 
 
-def test_tickets_stay_in_their_tasks_when_devices_are_split(spark, odd_root):
-    plan = tickets.with_splits(spark, odd_root)._jdf.queryExecution().executedPlan().toString()
+@pytest.fixture
+def tied_root(spark, tmp_path):
+    """Made-up tickets of two devices; some differ only in columns that come late in the order."""
+    day = datetime.datetime(2024, 1, 1)
+    types = ("ticket_id long, resource_id string, fault_code string, created_date timestamp_ntz, work_end_date timestamp_ntz, "
+             "first_timestamp timestamp_ntz, minutes_in_production double, hours_in_production double, repair_actions string, "
+             "cluster string, sku_id string, user_updated_by string, ticket_agility double, top_fc_hops string, censored int, "
+             "kicked_flag int, sp6_root_caused string, in_fleet boolean, exported_at timestamp_ntz")
+    rows = [(i // 4, f"device {i % 2}", None if i % 3 else "10000", day + datetime.timedelta(days=i // 8), None, day, float(i % 5), 1.0, "[]",
+             None, "s", "t", None if i % 7 else 0.5, "", 0, 0, None if i % 4 < 2 else "true", True, day) for i in range(40)]
+    spark.createDataFrame(rows + rows[:5], types).write.parquet(f"{tmp_path}/repair_tickets.parquet")
+    return str(tmp_path)
+
+
+def test_tickets_stay_in_their_tasks_when_devices_are_split(spark, tied_root):
+    plan = tickets.with_splits(spark, tied_root)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
-def test_histories_are_shuffled_without_columns_that_only_break_ties(spark, odd_root):
+def test_histories_are_shuffled_without_columns_that_only_break_ties(spark, tied_root):
     for query in (tickets.repair_carry_features, histories.repeat_offender_prefixes, tickets.repair_sequence_features):
-        plan = query(spark, odd_root)._jdf.queryExecution().optimizedPlan().toString()
+        plan = query(spark, tied_root)._jdf.queryExecution().optimizedPlan().toString()
         assert "tie#" in plan and "sp6_root_caused ASC" not in plan
 
 
-def test_tied_tickets_keep_the_order_of_all_columns(spark, odd_root):
-    found = tickets.distinct_tickets(spark, odd_root)
+def test_tied_tickets_keep_the_order_of_all_columns(spark, tied_root):
+    found = tickets.distinct_tickets(spark, tied_root)
     whole = Window.partitionBy("resource_id").orderBy(*tickets.ORDER)
     short = Window.partitionBy("resource_id").orderBy(*tickets.SHORT_ORDER)
     assert found.where("tie > 1").count()
