@@ -2,8 +2,11 @@
 
 import random
 
+from pyspark.sql import functions as F
+
+from emberlake.operators.text import clean_text
 from emberlake.plans import suggestions
-from emberlake.session import new_work_dir
+from emberlake.session import materialize, new_work_dir
 
 ROWS = "ticket_id long, test_split string, category string, words array<string>"
 MARKS = {"Power": "psu", "Disk": "platter", "Memory": "dimm"}
@@ -24,6 +27,23 @@ def test_a_marking_word_decides_the_category(spark):
     assert dict(spark.read.parquet(f"{folder}/report").collect()) == {"accuracy": 1.0, "macro_f1": 1.0}
 
 
+def test_scores_only_the_rows_that_are_used(spark, monkeypatch):
+    kept = {}
+    monkeypatch.setattr(suggestions, "materialize", lambda df, name: kept.setdefault(name, materialize(df, name)))
+    rows = [(1, "train", "Power", ["psu"]), (2, "train", "Disk", ["platter"]), (3, "train", None, ["psu"]),
+            (4, "test", "Disk", ["platter"]), (5, "validation", "Disk", ["psu"]), (6, "validation", None, [])]
+    found = suggestions.suggest_categories(spark.createDataFrame(rows, ROWS), new_work_dir(spark, "categories"))
+    assert {r.ticket_id for r in found.collect()} == {3, 6}
+    assert {r.ticket_id for r in kept["suggested_categories"].collect()} == {3, 4, 6}
+
+
+def test_words_with_digits_go_whole(spark):
+    long = "x" * 50_000
+    texts = {"fan AB12_c 7 a7 7a x_ SN\u0663": "fan 7 x_", f"{long} {long}1\tb": f"{long} b", "a&nb\u00a0sp\nb-9c": "a b-", "\U0001d4009 \u00e9": "\u00e9"}
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {r.text: r.clean for r in rows.withColumn("clean", clean_text(F.col("text"))).collect()} == texts
+
+
 def test_words_ignore_case_order_and_repeats(spark):
     tickets = spark.createDataFrame([(1, '["Replace PSU"]', "c1", None), (2, None, None, None)],
                                     "ticket_id long, repair_actions string, cluster string, sku_id string")
