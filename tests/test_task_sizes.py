@@ -21,6 +21,14 @@ def test_model_rows_are_dealt_by_number(spark):
     assert len(sizes) == 40 and sum(sizes) == 2_000 and max(sizes) <= 100
 
 
+def test_wide_model_rows_are_dealt_by_their_features(spark):
+    rows = spark.range(2_000).select(F.col("id").cast("double").alias("a"), F.lit("x").alias("c")).coalesce(1)
+    assembled, _, _ = models.assemble(rows, ["a"] * 9, ["c"])
+    width = len(assembled.first().features)
+    dealt = models.dealt_rows(assembled, rows_per_task=1_000, values_per_task=50 * width)
+    assert dealt.rdd.getNumPartitions() == 40 and dealt.count() == 2_000
+
+
 def test_small_series_are_not_merged_into_one_task(spark, small_root):
     assert usage.usage_seasonal_forecast(spark, small_root).rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
 
